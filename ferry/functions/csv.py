@@ -53,3 +53,28 @@ def is_strict_integer(text, type_name: str) -> Column:
     """True when ``text`` is null or a plain integer that fits ``type_name``."""
     c = _col(text)
     return c.isNull() | strict_integer(c, type_name).isNotNull()
+
+
+# A well-formed record of two integer-or-empty fields.  Each field may be
+# wrapped in quotes (the back-reference demands the closing one) and padded
+# with spaces or tabs; group 2 is the first field's digits, group 4 the second's.
+_INT_FIELD = r'[ \t]*("?)([+-]?[0-9]+)?\{q}[ \t]*'
+TWO_INT_FIELDS = r"\A" + _INT_FIELD.format(q=1) + "," + _INT_FIELD.format(q=3) + r"\z"
+
+
+def two_int_fields(text, type_name: str = "bigint") -> tuple[Column, Column, Column]:
+    """``(first, second, malformed)`` for a two-field record of integers.
+
+    An empty text gives two nulls and is well formed; another field count, a
+    field that is not an optionally signed integer, or one beyond the type's
+    range makes the record malformed (both values null).  One regular
+    expression decides the shape, so the parse is a handful of expressions.
+    """
+    c = _col(text)
+    shaped = c.rlike(TWO_INT_FIELDS)
+    raw1 = F.regexp_extract(c, TWO_INT_FIELDS, 2)
+    raw2 = F.regexp_extract(c, TWO_INT_FIELDS, 4)
+    v1 = F.when(raw1 != "", raw1.try_cast(type_name))
+    v2 = F.when(raw2 != "", raw2.try_cast(type_name))
+    ok = (c == "") | (shaped & ((raw1 == "") | v1.isNotNull()) & ((raw2 == "") | v2.isNotNull()))
+    return F.when(ok, v1), F.when(ok, v2), ~ok

@@ -42,7 +42,7 @@ def lines_of(text) -> Column:
     exploding, so the CR rule runs inside generated code.
     """
     parts = F.split(_col(text), "\n", -1)
-    return F.when(F.element_at(parts, -1) == F.lit(""),
+    return F.when(F.try_element_at(parts, F.lit(-1)) == F.lit(""),
                   F.slice(parts, 1, F.greatest(F.size(parts) - 1, F.lit(0)))).otherwise(parts)
 
 
