@@ -10,11 +10,30 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 
+_HANDLES: dict = {}
+
+
 def _fs_and_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hadoop_conf = spark.sparkContext._jsc.hadoopConfiguration()
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(hadoop_conf), jpath, jvm
+    """File system, Hadoop path and JVM view for ``path``.
+
+    Looking up a JVM class through py4j costs several round trips, so the
+    Path class and each file system are resolved once per session.
+    """
+    sc = spark.sparkContext
+    key = id(sc)
+    h = _HANDLES.get(key)
+    if h is None:
+        jvm = sc._jvm
+        h = {"jvm": jvm, "Path": jvm.org.apache.hadoop.fs.Path, "conf": sc._jsc.hadoopConfiguration(), "fs": {}}
+        _HANDLES.clear()
+        _HANDLES[key] = h
+    jpath = h["Path"](path)
+    scheme = path.split(":", 1)[0] if ":" in path.split("/", 1)[0] else ""
+    fs = h["fs"].get(scheme)
+    if fs is None:
+        fs = jpath.getFileSystem(h["conf"])
+        h["fs"][scheme] = fs
+    return fs, jpath, h["jvm"]
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -51,9 +70,13 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
 
 def rename(spark: SparkSession, src: str, dst: str) -> bool:
     """Rename within one file system; the parent of ``dst`` is created first."""
-    fs, jsrc, jvm = _fs_and_path(spark, src)
-    jdst = jvm.org.apache.hadoop.fs.Path(dst)
-    fs.mkdirs(jdst.getParent())
+    fs, jsrc, _ = _fs_and_path(spark, src)
+    _, jdst, _ = _fs_and_path(spark, dst)
+    parent = jdst.getParent()
+    made = _HANDLES[id(spark.sparkContext)].setdefault("dirs", set())
+    if parent.toString() not in made:
+        fs.mkdirs(parent)
+        made.add(parent.toString())
     return bool(fs.rename(jsrc, jdst))
 
 
@@ -66,8 +89,8 @@ def delete_own(spark: SparkSession, path: str) -> None:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 file (markers, manifests) atomically via rename."""
-    fs, jpath, jvm = _fs_and_path(spark, path)
-    tmp = jvm.org.apache.hadoop.fs.Path(path + ".tmp")
+    fs, jpath, _ = _fs_and_path(spark, path)
+    _, tmp, _ = _fs_and_path(spark, path + ".tmp")
     out = fs.create(tmp, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
@@ -83,10 +106,6 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         return None
     stream = fs.open(jpath)
     try:
-        length = int(fs.getFileStatus(jpath).getLen())
-        buf = jvm.java.nio.ByteBuffer.allocate(length).array() if length else bytearray()
-        if length:
-            stream.readFully(0, buf)
-        return bytes(buf).decode("utf-8")
+        return str(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
     finally:
         stream.close()
