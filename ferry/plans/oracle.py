@@ -1,0 +1,7 @@
+"""Reference SQL (DuckDB dialect) for queries whose result plain SQL can
+state, over the input tables registered as views under their names.  Tests
+compare each query with its SQL."""
+
+from __future__ import annotations
+
+ORACLE_SQL: dict[str, str] = {}

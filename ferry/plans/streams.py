@@ -22,7 +22,7 @@ from ferry.functions.text import PARQUET_BUCKET_PATTERN, TEXT_BUCKET_PATTERN, ho
 from ferry.operators.tokens import tokenize
 from ferry.plans.avro_topic import decode_users, encode_users
 from ferry.plans.csv_topic import TABLE_NAME, csv_rejects, register_csv_table
-from ferry.sinks.batchlog import BatchLog
+from ferry.sinks.batchlog import BatchLog, drain
 from ferry.sinks.console import print_rows
 from ferry.sinks.database import KeyedTableSink, write_jdbc_batch
 from ferry.sinks.files import write_named_parts, write_rolling_text, write_sequence_files
@@ -96,6 +96,7 @@ def run_json_field_relay(spark: SparkSession, source: str, out: str, checkpoint:
 
     def relay(batch: DataFrame, batch_id: int) -> None:
         if topic_log.committed(batch_id):
+            drain(batch)
             return
         batch.persist()
         good = batch.filter(F.col("k_text").isNotNull())
@@ -140,6 +141,7 @@ def run_avro_replay(spark: SparkSession, source: str, out: str, checkpoint: str,
 
     def replay(batch: DataFrame, batch_id: int) -> None:
         if topic_log.committed(batch_id):
+            drain(batch)
             return
         batch.persist()
         good = batch.filter(F.col("reject_reason").isNull())
@@ -190,6 +192,7 @@ def run_hourly_token_parquet(spark: SparkSession, source: str, out: str, checkpo
 
     def land(batch: DataFrame, batch_id: int) -> None:
         if positions.committed(batch_id):
+            drain(batch)
             return
         batch.persist()
         if echo:
@@ -332,6 +335,7 @@ def run_fan_out_relay(spark: SparkSession, source: str, out: str, checkpoint: st
 
     def fan_out(batch: DataFrame, batch_id: int) -> None:
         if topic_log.committed(batch_id):
+            drain(batch)
             return
         batch.persist()
         if echo:

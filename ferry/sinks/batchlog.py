@@ -17,6 +17,17 @@ from pyspark.sql import DataFrame, SparkSession
 from ferry import fs
 
 
+def drain(df: DataFrame) -> None:
+    """Run a batch to the end without output.
+
+    A replayed batch that was already committed is skipped, but stateful
+    steps upstream of ``foreachBatch`` commit their state only when every
+    partition of the batch is processed; the ``noop`` sink does that inside
+    the JVM.
+    """
+    df.write.format("noop").mode("overwrite").save()
+
+
 class BatchLog:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -55,6 +66,7 @@ class BatchLog:
     def write(self, df: DataFrame, batch_id: int, fmt: str = "parquet") -> bool:
         """Write one batch and commit it; False when it was already committed."""
         if self.committed(batch_id):
+            drain(df)
             return False
         folder = self.new_folder(batch_id)
         df.write.format(fmt).save(folder)
