@@ -63,3 +63,47 @@ def cdc_busy_rows(spark: SparkSession, tables: str, k: int = 20) -> DataFrame:
     top = per_id.orderBy(F.col("changes").desc(), F.col("id").asc()).limit(k)
     w = Window.orderBy(F.col("changes").desc(), F.col("id").asc())
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "id", "changes", "last_seq", "deleted")
+
+
+# Reference SQL (DuckDB) over the table ``binlog_events``: the latest event
+# per id decides, repeats are identical, deletes drop the row.
+_CURRENT_SQL = """
+SELECT id, ip, size, seq FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY seq DESC) AS rn FROM binlog_events {where}
+) WHERE rn = 1 AND op <> 'd'
+"""
+CDC_CURRENT_ROWS_SQL = _CURRENT_SQL.format(where="")
+CDC_ROWS_AS_OF_SQL = _CURRENT_SQL.format(where="WHERE ts < TIMESTAMPTZ '2026-03-05 00:00:00+00'")
+CDC_IP_TOTALS_SQL = f"""
+SELECT ip, count(*)::BIGINT AS row_count, sum(size)::BIGINT AS size_sum
+FROM ({CDC_CURRENT_ROWS_SQL}) GROUP BY ip
+"""
+CDC_IP_UPSERTS_SQL = f"""
+WITH a AS (SELECT ip, count(*)::BIGINT AS rc, sum(size)::BIGINT AS ss FROM ({CDC_CURRENT_ROWS_SQL}) GROUP BY ip),
+     b AS (SELECT ip, count(*)::BIGINT AS rc, sum(size)::BIGINT AS ss FROM ({CDC_ROWS_AS_OF_SQL}) GROUP BY ip)
+SELECT coalesce(a.ip, b.ip) AS ip,
+       CASE WHEN b.rc IS NULL THEN 'insert' WHEN a.rc IS NULL THEN 'delete' ELSE 'update' END AS change,
+       CASE WHEN a.rc IS NULL THEN b.rc ELSE a.rc END AS row_count,
+       CASE WHEN a.rc IS NULL THEN b.ss ELSE a.ss END AS size_sum
+FROM a FULL OUTER JOIN b ON a.ip IS NOT DISTINCT FROM b.ip
+WHERE a.rc IS DISTINCT FROM b.rc OR a.ss IS DISTINCT FROM b.ss
+"""
+CDC_OP_COUNTS_HOURLY_SQL = """
+SELECT strftime(timezone('UTC', ts), '%Y%m%d%H') AS bucket, op, count(DISTINCT seq)::BIGINT AS events
+FROM binlog_events GROUP BY ALL
+"""
+CDC_DELETED_IDS_SQL = """
+WITH e AS (SELECT DISTINCT * FROM binlog_events),
+     l AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY seq DESC) AS rn FROM e) WHERE rn = 1),
+     k AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY seq DESC) AS rn FROM e
+                          WHERE op <> 'd') WHERE rn = 1)
+SELECT l.id, l.seq AS deleted_seq, l.ts AS deleted_ts, k.ip AS last_ip, k.size AS last_size
+FROM l LEFT JOIN k ON l.id = k.id WHERE l.op = 'd'
+"""
+CDC_BUSY_ROWS_SQL = """
+WITH e AS (SELECT DISTINCT * FROM binlog_events WHERE op IN ('c', 'u', 'd')),
+     p AS (SELECT id, count(*)::BIGINT AS changes, max(seq) AS last_seq, arg_max(op, seq) = 'd' AS deleted
+           FROM e GROUP BY id)
+SELECT (row_number() OVER (ORDER BY changes DESC, id))::INT AS rank, id, changes, last_seq, deleted
+FROM p QUALIFY rank <= 20
+"""

@@ -304,3 +304,70 @@ def json_record_decode(spark: SparkSession, tables: str) -> DataFrame:
     ok = ((F.col("key").isNull() | key_json.isNotNull()) & (F.col("value").isNull() | value_json.isNotNull()))
     meta = F.struct(F.col("offset"), F.col("topic"), F.col("partition")).alias("metadata")
     return recs.filter(ok).select(meta, key_json.alias("key_json"), value_json.alias("value_json"))
+
+
+# Reference SQL (DuckDB) over the topic tables registered under their names.
+_ALL_TOPICS = " UNION ALL ".join(f"SELECT * FROM {t}" for t in TOPIC_TABLES)
+_DISTINCT = "(SELECT DISTINCT ON (topic, partition, \"offset\") * FROM ({src}))"
+RECORD_DEDUP_SQL = "SELECT DISTINCT * FROM string_topic"
+START_EARLIEST_SQL = f"""
+SELECT partition AS src_partition, "offset" AS src_offset, "timestamp"
+FROM {_DISTINCT.format(src='SELECT * FROM string_topic')}
+"""
+PARTITION_OFFSET_RANGES_SQL = f"""
+SELECT topic, partition, min("offset") AS first_offset, max("offset") AS last_offset,
+       count(DISTINCT "offset")::BIGINT AS records,
+       (max("offset") - min("offset") + 1 - count(DISTINCT "offset"))::BIGINT AS gaps
+FROM ({_ALL_TOPICS}) GROUP BY topic, partition
+"""
+HOURLY_TOPIC_VOLUME_SQL = f"""
+SELECT topic, strftime(timezone('UTC', "timestamp"), '%Y%m%d%H') AS bucket, count(*)::BIGINT AS records,
+       count(*) FILTER (WHERE value IS NULL)::BIGINT AS tombstones,
+       coalesce(sum(octet_length(value)), 0)::BIGINT AS value_bytes
+FROM {_DISTINCT.format(src=_ALL_TOPICS)} GROUP BY ALL
+"""
+OFFSETS_FOR_TIMESTAMP_SQL = """
+SELECT partition, min("offset") FILTER (WHERE "timestamp" >= TIMESTAMPTZ '2026-03-05 00:00:00+00') AS start_offset
+FROM json_topic GROUP BY partition
+"""
+START_FROM_TIMESTAMP_SQL = f"""
+WITH s AS ({OFFSETS_FOR_TIMESTAMP_SQL})
+SELECT r.partition AS src_partition, r."offset" AS src_offset, r."timestamp"
+FROM {_DISTINCT.format(src='SELECT * FROM json_topic')} r JOIN s ON r.partition = s.partition
+WHERE r."offset" >= s.start_offset
+"""
+_RESOLVED = f"""
+WITH r AS (SELECT topic, partition, min("offset") AS f, max("offset") AS l FROM ({_ALL_TOPICS}) GROUP BY ALL),
+     g AS (SELECT DISTINCT group_id, topic FROM group_offsets)
+SELECT g.group_id, g.topic, r.partition,
+       CASE WHEN o.committed_offset BETWEEN r.f AND r.l + 1 THEN o.committed_offset
+            WHEN g.group_id = 'tokens-db' THEN r.l + 1 ELSE r.f END AS start_offset,
+       CASE WHEN o.committed_offset BETWEEN r.f AND r.l + 1 THEN 'committed' ELSE 'reset' END AS source
+FROM g JOIN r ON g.topic = r.topic
+LEFT JOIN group_offsets o ON o.group_id = g.group_id AND o.topic = g.topic AND o.partition = r.partition
+"""
+RESOLVED_START_OFFSETS_SQL = _RESOLVED
+CONSUMER_LAG_SQL = f"""
+WITH s AS ({_RESOLVED}), d AS {_DISTINCT.format(src=_ALL_TOPICS)}
+SELECT s.group_id, s.topic, s.partition, s.start_offset,
+       (SELECT count(*) FROM d WHERE d.topic = s.topic AND d.partition = s.partition
+                                 AND d."offset" >= s.start_offset)::BIGINT AS lag
+FROM s
+"""
+LATE_RECORD_REPORT_SQL = f"""
+WITH d AS {_DISTINCT.format(src=_ALL_TOPICS)},
+     m AS (SELECT topic, partition, "timestamp",
+                  max("timestamp") OVER (PARTITION BY topic, partition ORDER BY "offset"
+                                         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before FROM d)
+SELECT topic, partition, count(*)::BIGINT AS records,
+       count(*) FILTER (WHERE before > "timestamp")::BIGINT AS late,
+       coalesce(max(CASE WHEN before > "timestamp" THEN (epoch_us(before) - epoch_us("timestamp")) / 1e6 END),
+                0)::DOUBLE AS max_lateness_s
+FROM m GROUP BY topic, partition
+"""
+HOT_KEY_SHARE_SQL = f"""
+WITH d AS {_DISTINCT.format(src='SELECT * FROM string_topic')},
+     k AS (SELECT key, count(*)::BIGINT AS records, count(DISTINCT partition)::INT AS partitions FROM d GROUP BY key)
+SELECT key, records, (records / (SELECT count(*) FROM d))::DOUBLE AS share, partitions
+FROM k WHERE records / (SELECT count(*) FROM d) >= 0.01
+"""
