@@ -23,7 +23,7 @@ def utf8_text(value) -> Column:
 def split_keep_empty(text, sep: str) -> Column:
     """Split at every ``sep`` keeping empty tokens; a null text stays null.
 
-    ``sep`` is a regular expression, as in the reference's ``split``; the
+    ``sep`` is a regular expression, as in Java's ``String.split``; the
     single characters used here (``:`` and ``,``) match themselves.
     """
     return F.split(_col(text), sep, -1)

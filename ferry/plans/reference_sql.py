@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from ferry.plans import changelog, topics
 
-ORACLE_SQL: dict[str, str] = {
+REFERENCE_SQL: dict[str, str] = {
     "cdc_current_rows": changelog.CDC_CURRENT_ROWS_SQL,
     "cdc_rows_as_of": changelog.CDC_ROWS_AS_OF_SQL,
     "cdc_ip_totals": changelog.CDC_IP_TOTALS_SQL,

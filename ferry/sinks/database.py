@@ -5,7 +5,7 @@ staging table (``batchsize`` rows per JDBC batch, the last partial batch
 flushed when each task closes), then moves only unseen keys into the target
 in one transaction, so a replayed micro-batch inserts nothing twice.
 
-``KeyedTableSink`` keeps the same contract on a file system, for runs where
+``KeyedTableSink`` keeps the same guarantees on a file system, for runs where
 no database is reachable: each micro-batch is committed once by marker and
 keys are unique by construction of the source positions.
 """
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ferry.operators.ordinal import offset_ordinals
 from ferry.sinks.batchlog import BatchLog
 
-WRITE_BATCH_ROWS = 101  # the reference buffers rows and flushes past 100
+WRITE_BATCH_ROWS = 101  # a write buffer is flushed once it holds more than 100 rows
 
 
 def write_batches(records: DataFrame, rows: int = WRITE_BATCH_ROWS) -> DataFrame:

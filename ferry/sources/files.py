@@ -2,8 +2,8 @@
 
 Two inputs carry the same data: a folder of files on a file system, read with
 Spark's text source, and a table of stored files ``(path, modified_at,
-content)``.  Both give lines split exactly as the reference's line reader
-does: at LF, with one CR before an LF dropped and a lone CR kept.
+content)``.  Both give lines split the way a stream's line reader
+splits them: at LF, with one CR before an LF dropped and a lone CR kept.
 """
 
 from __future__ import annotations

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-# Save intervals of the reference's jobs: topic and file jobs, database job.
+# Default save intervals: topic and file jobs, and the database job.
 CHECKPOINT_INTERVAL = "5 seconds"
 DATABASE_CHECKPOINT_INTERVAL = "50 seconds"
 
