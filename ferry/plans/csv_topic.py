@@ -60,7 +60,7 @@ def register_csv_table(spark: SparkSession, records: DataFrame, name: str = TABL
 
 
 def _records(spark: SparkSession, tables: str) -> DataFrame:
-    return distinct_records(read_topic(spark, table_path(tables, "csv_topic")))
+    return distinct_records(read_topic(spark, table_path(tables, "csv_topic")), ["timestamp", "value"])
 
 
 def csv_record_decode(spark: SparkSession, tables: str) -> DataFrame:

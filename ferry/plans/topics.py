@@ -56,18 +56,18 @@ def record_dedup(spark: SparkSession, tables: str) -> DataFrame:
 
 def string_value_decode(spark: SparkSession, tables: str) -> DataFrame:
     """Each record's value as UTF-8 text (invalid bytes replaced), with position."""
-    recs = distinct_records(topic(spark, tables))
+    recs = distinct_records(topic(spark, tables), ["timestamp", "value"])
     return recs.select(*src_cols("timestamp", utf8_text("value").alias("text")))
 
 
 def value_tokens(spark: SparkSession, tables: str) -> DataFrame:
     """One row per comma token of each value, with its 1-based place."""
-    recs = distinct_records(topic(spark, tables)).select(*src_cols(utf8_text("value").alias("text")))
+    recs = distinct_records(topic(spark, tables), ["value"]).select(*src_cols(utf8_text("value").alias("text")))
     return tokenize(recs, "text", ",", keep=["src_partition", "src_offset"], pos_col="pos")
 
 
 def _bucket_tokens(spark: SparkSession, tables: str) -> DataFrame:
-    recs = distinct_records(topic(spark, tables))
+    recs = distinct_records(topic(spark, tables), ["timestamp", "value"])
     recs = recs.select(hour_bucket("timestamp").alias("bucket"), utf8_text("value").alias("text"))
     return tokenize(recs, "text", ",", keep=["bucket"], token_col="user")
 
@@ -109,7 +109,7 @@ def heavy_hitter_tokens(spark: SparkSession, tables: str, share: float = HEAVY_H
     Counts are exact: a grouped count with a map-side partial aggregate ships
     at most one row per token and task, and the total is a scalar subquery.
     """
-    recs = distinct_records(topic(spark, tables)).select(utf8_text("value").alias("text"))
+    recs = distinct_records(topic(spark, tables), ["value"]).select(utf8_text("value").alias("text"))
     counts = tokenize(recs, "text", ",").groupBy("token").agg(F.count(F.lit(1)).alias("n_est"))
     total = counts.select(F.sum("n_est")).scalar()
     return counts.filter(F.col("n_est") >= total * F.lit(share)).select("token", "n_est")
@@ -121,7 +121,7 @@ def hot_key_share(spark: SparkSession, tables: str, min_share: float = 0.01) ->
     Counting per (key, partition) first keeps a hot key from landing in one
     task: the partial aggregate collapses it before the shuffle.
     """
-    recs = distinct_records(topic(spark, tables))
+    recs = distinct_records(topic(spark, tables), ["key"])
     per_part = recs.groupBy("key", "partition").agg(F.count(F.lit(1)).alias("_n"))
     per_key = per_part.groupBy("key").agg(F.sum("_n").alias("records"),
                                           F.count(F.lit(1)).cast("int").alias("partitions"))
@@ -133,7 +133,8 @@ def hot_key_share(spark: SparkSession, tables: str, min_share: float = 0.01) ->
 def count_window_batches(spark: SparkSession, tables: str, size: int = WINDOW_SIZE) -> DataFrame:
     """Tumbling windows of ``size`` records in (timestamp, partition, offset)
     order; only full windows fire."""
-    recs = distinct_records(topic(spark, tables)).select("partition", "offset", "timestamp", "value")
+    recs = distinct_records(topic(spark, tables), ["timestamp", "value"]).select("partition", "offset", "timestamp",
+                                                                                "value")
     return summarize_count_windows(global_ordinals(recs, ["timestamp", "partition", "offset"]), size)
 
 
@@ -152,7 +153,7 @@ def hourly_bucket_assign(spark: SparkSession, tables: str, out: str | None = Non
     """Write each record into one folder per hour for both folder patterns and
     report records per folder, reading folder names back as text."""
     out = out or work_dir(spark, "hourly-buckets")
-    recs = distinct_records(topic(spark, tables)).select("partition", "offset", "timestamp")
+    recs = distinct_records(topic(spark, tables), ["timestamp"]).select("partition", "offset", "timestamp")
     parts = []
     for label, pattern in (("parquet", PARQUET_BUCKET_PATTERN), ("text", TEXT_BUCKET_PATTERN)):
         path = f"{out}/{label}"
@@ -168,7 +169,7 @@ def hourly_bucket_assign(spark: SparkSession, tables: str, out: str | None = Non
 
 def start_earliest(spark: SparkSession, tables: str) -> DataFrame:
     """Every retained record, whatever its timestamp."""
-    recs = distinct_records(topic(spark, tables))
+    recs = distinct_records(topic(spark, tables), ["timestamp"])
     return recs.select(*src_cols("timestamp"))
 
 
@@ -176,7 +177,7 @@ def start_group_offsets(spark: SparkSession, tables: str, group_id: str = "token
     """Records from a consumer group's usable commits, else from the earliest."""
     raw = topic(spark, tables)
     starts = group_starts(raw, spark.read.parquet(table_path(tables, "group_offsets")), group_id, EARLIEST)
-    return read_from(distinct_records(raw), starts).select(*src_cols("timestamp"))
+    return read_from(distinct_records(raw, ["timestamp"]), starts).select(*src_cols("timestamp"))
 
 
 def start_specific_offsets(spark: SparkSession, tables: str, offsets: dict[int, int] | None = None,
@@ -187,7 +188,7 @@ def start_specific_offsets(spark: SparkSession, tables: str, offsets: dict[int,
     raw = topic(spark, tables, "avro_topic")
     fallback = group_starts(raw, spark.read.parquet(table_path(tables, "group_offsets")), group_id, EARLIEST)
     starts = specific_starts(raw, offsets, fallback)
-    return read_from(distinct_records(raw), starts).select(*src_cols("timestamp"))
+    return read_from(distinct_records(raw, ["timestamp"]), starts).select(*src_cols("timestamp"))
 
 
 def offsets_for_timestamp(spark: SparkSession, tables: str, at: dt.datetime = CUTOFF) -> DataFrame:
@@ -200,7 +201,7 @@ def start_from_timestamp(spark: SparkSession, tables: str, at: dt.datetime = CUT
     later offsets with older stamps are read too."""
     raw = topic(spark, tables, "json_topic")
     starts = _offsets_at(raw, at).filter(F.col("start_offset").isNotNull())
-    return read_from(distinct_records(raw), starts).select(*src_cols("timestamp"))
+    return read_from(distinct_records(raw, ["timestamp"]), starts).select(*src_cols("timestamp"))
 
 
 def resolved_start_offsets(spark: SparkSession, tables: str) -> DataFrame:
@@ -219,7 +220,7 @@ def consumer_lag(spark: SparkSession, tables: str) -> DataFrame:
     raw = all_topics(spark, tables)
     starts = resolve_group_starts(raw, spark.read.parquet(table_path(tables, "group_offsets")),
                                   GROUP_RESET_POLICY, EARLIEST)
-    recs = distinct_records(raw).select("topic", "partition", "offset")
+    recs = distinct_records(raw, [])
     behind = (recs.join(starts.select("group_id", "topic", "partition", "start_offset"), ["topic", "partition"])
               .filter(F.col("offset") >= F.col("start_offset"))
               .groupBy("group_id", "topic", "partition").agg(F.count(F.lit(1)).alias("_lag")))
@@ -232,7 +233,7 @@ def consumer_lag(spark: SparkSession, tables: str) -> DataFrame:
 
 def partition_offset_ranges(spark: SparkSession, tables: str) -> DataFrame:
     """First and last offset, distinct records and missing positions per partition."""
-    recs = distinct_records(all_topics(spark, tables)).select("topic", "partition", "offset")
+    recs = distinct_records(all_topics(spark, tables), [])
     agg = recs.groupBy("topic", "partition").agg(F.min("offset").alias("first_offset"),
                                                  F.max("offset").alias("last_offset"),
                                                  F.count(F.lit(1)).alias("records"))
@@ -242,7 +243,7 @@ def partition_offset_ranges(spark: SparkSession, tables: str) -> DataFrame:
 def late_record_report(spark: SparkSession, tables: str, chunk: int | None = None) -> DataFrame:
     """Out-of-order timestamps per partition: a record is late when a lower
     offset carries a later timestamp."""
-    recs = distinct_records(all_topics(spark, tables)).select(
+    recs = distinct_records(all_topics(spark, tables), ["timestamp"]).select(
         "topic", "partition", "offset", F.unix_micros("timestamp").alias("ts_us"))
     kw = {"chunk": chunk} if chunk else {}
     marked = running_max_before(recs, "ts_us", **kw)
@@ -255,7 +256,7 @@ def late_record_report(spark: SparkSession, tables: str, chunk: int | None = Non
 
 def hourly_topic_volume(spark: SparkSession, tables: str) -> DataFrame:
     """Records, tombstones and payload bytes per topic and hour of record time."""
-    recs = distinct_records(all_topics(spark, tables))
+    recs = distinct_records(all_topics(spark, tables), ["timestamp", "value"])
     return recs.groupBy("topic", hour_bucket("timestamp").alias("bucket")).agg(
         F.count(F.lit(1)).alias("records"),
         F.count(F.when(F.col("value").isNull(), 1)).alias("tombstones"),
@@ -265,7 +266,7 @@ def hourly_topic_volume(spark: SparkSession, tables: str) -> DataFrame:
 def value_size_quantiles(spark: SparkSession, tables: str, accuracy: int = 10000) -> DataFrame:
     """Per topic: records with a value, approximate p50/p90/p99 of value size
     (actual sizes, rank error about 1/accuracy) and the exact maximum."""
-    recs = distinct_records(all_topics(spark, tables)).filter(F.col("value").isNotNull())
+    recs = distinct_records(all_topics(spark, tables), ["value"]).filter(F.col("value").isNotNull())
     sized = recs.select("topic", F.octet_length("value").cast("bigint").alias("size"))
     agg = sized.groupBy("topic").agg(
         F.count(F.lit(1)).alias("records"),
@@ -280,14 +281,14 @@ def value_size_quantiles(spark: SparkSession, tables: str, accuracy: int = 10000
 def json_k_type_profile(spark: SparkSession, tables: str, field: str = "k") -> DataFrame:
     """Records per class of the relayed field: its JSON kind, or why a relay
     would reject the record."""
-    recs = distinct_records(topic(spark, tables, "json_topic"))
+    recs = distinct_records(topic(spark, tables, "json_topic"), ["value"])
     return recs.groupBy(classify_member(F.col("value").cast("string"), field).alias("kind")).agg(
         F.count(F.lit(1)).alias("records"))
 
 
 def json_reject_report(spark: SparkSession, tables: str, field: str = "k") -> DataFrame:
     """Records a relay of ``field`` rejects, with position and reason."""
-    recs = distinct_records(topic(spark, tables, "json_topic"))
+    recs = distinct_records(topic(spark, tables, "json_topic"), ["value"])
     cls = classify_member(F.col("value").cast("string"), field)
     reason = F.when(cls == "missing", F.lit("missing_k")).otherwise(cls)
     return (recs.select(*src_cols(), cls.alias("_c"), reason.alias("reason"))
@@ -298,7 +299,7 @@ def json_reject_report(spark: SparkSession, tables: str, field: str = "k") -> Da
 def json_record_decode(spark: SparkSession, tables: str) -> DataFrame:
     """Keys and values as whitespace-free JSON text with a metadata struct;
     records whose non-null key or value is empty or malformed are left out."""
-    recs = distinct_records(topic(spark, tables, "json_topic"))
+    recs = distinct_records(topic(spark, tables, "json_topic"), ["key", "value"])
     key_json = minified(F.col("key").cast("string"))
     value_json = minified(F.col("value").cast("string"))
     ok = ((F.col("key").isNull() | key_json.isNotNull()) & (F.col("value").isNull() | value_json.isNotNull()))

@@ -52,14 +52,23 @@ def read_topic_stream(spark: SparkSession, folder: str, file_glob: str | None =
     return reader.parquet(folder)
 
 
-def distinct_records(df: DataFrame) -> DataFrame:
-    """One row per ``(topic, partition, offset)``.
+def distinct_records(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
+    """One row per ``(topic, partition, offset)``, keeping ``cols`` (default:
+    all columns).
 
     The capture is at-least-once and a repeated record is an identical row, so
-    any copy may stand for it.  This is one shuffle on the record address,
-    which spreads evenly even when one message key dominates.
+    grouping on the kept columns themselves removes repeats: the work stays in
+    a hash aggregate with a map-side partial step (payloads in an aggregate
+    buffer would force a sort-based one), and only the kept columns are read.
+    The shuffle is on the record's columns, which spreads evenly even when one
+    message key dominates.  On a stream, the de-duplication operator keeps
+    only record addresses in its state.
     """
-    return df.dropDuplicates(RECORD_ID)
+    wanted = {*RECORD_ID, *(cols if cols is not None else df.columns)}
+    keep = [c for c in df.columns if c in wanted]
+    if df.isStreaming:
+        return df.dropDuplicates(RECORD_ID).select(*keep)
+    return df.select(*keep).distinct()
 
 
 def positions(df: DataFrame) -> list[Column]:
