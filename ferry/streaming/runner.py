@@ -16,13 +16,29 @@ DATABASE_CHECKPOINT_INTERVAL = "50 seconds"
 
 
 def start(writer: DataStreamWriter, checkpoint: str, bounded: bool = False,
-          interval: str = CHECKPOINT_INTERVAL, name: str | None = None) -> StreamingQuery:
-    """Start a query; a bounded one processes all available input and stops."""
+          interval: str = CHECKPOINT_INTERVAL, name: str | None = None,
+          state_partitions: int | None = None) -> StreamingQuery:
+    """Start a query; a bounded one processes all available input and stops.
+
+    A stateful query fixes its number of state partitions (its shuffle
+    partitions) when it first starts, and keeps it for the life of the
+    checkpoint.  It is set here to ``state_partitions``, by default the
+    cluster's default parallelism, for this query only: the stream runs on a
+    copy of the session taken at start, so the session itself is left as it
+    was.
+    """
     writer = writer.option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
     writer = writer.trigger(availableNow=True) if bounded else writer.trigger(processingTime=interval)
-    query = writer.start()
+    spark = writer._spark
+    partitions = state_partitions or max(1, spark.sparkContext.defaultParallelism)
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    try:
+        query = writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
     if bounded:
         query.awaitTermination()
         if query.exception() is not None:
