@@ -7,6 +7,8 @@ passes through here.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -80,24 +82,22 @@ def rename(spark: SparkSession, src: str, dst: str) -> bool:
     return bool(fs.rename(jsrc, jdst))
 
 
-def delete_own(spark: SparkSession, path: str) -> None:
-    """Delete a folder this process created during the same run."""
+def write_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Write a small UTF-8 file (markers, manifests) atomically: a uniquely
+    named temporary file is renamed into place.  An existing file at
+    ``path`` is kept and False returned."""
     fs, jpath, _ = _fs_and_path(spark, path)
     if fs.exists(jpath):
-        fs.delete(jpath, True)
-
-
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small UTF-8 file (markers, manifests) atomically via rename."""
-    fs, jpath, _ = _fs_and_path(spark, path)
-    _, tmp, _ = _fs_and_path(spark, path + ".tmp")
-    out = fs.create(tmp, True)
+        return False
+    _, tmp, _ = _fs_and_path(spark, f"{path}.{uuid.uuid4().hex}.tmp")
+    out = fs.create(tmp, False)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
     fs.mkdirs(jpath.getParent())
-    if fs.exists(jpath):
-        fs.delete(jpath, False)
-    fs.rename(tmp, jpath)
+    done = bool(fs.rename(tmp, jpath))
+    if not done:
+        fs.delete(tmp, False)  # the temporary file made just above
+    return done
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:

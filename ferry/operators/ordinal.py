@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ferry.session import checkpoint_root
+
 DEFAULT_CHUNK = 1 << 20
 _LOCAL_BITS = 33  # monotonically_increasing_id = partition index << 33 | row index
 
@@ -63,6 +65,7 @@ def global_ordinals(df: DataFrame, order: list[str], num_ranges: int | None = No
     """0-based place of each row in the total order ``order`` (which must be
     unique per row).  Work is spread over ``num_ranges`` range partitions."""
     spark = df.sparkSession
+    checkpoint_root(spark)
     n = num_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(max(1, n), *order).sortWithinPartitions(*order)
     tagged = ranged.withColumn("_mid", F.monotonically_increasing_id())
