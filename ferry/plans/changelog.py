@@ -39,9 +39,20 @@ def cdc_deleted_ids(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def cdc_ip_upserts(spark: SparkSession, tables: str, at: dt.datetime = CUTOFF) -> DataFrame:
-    """Keyed changes from the totals at ``at`` to the final totals."""
+    """Keyed changes from the totals at ``at`` to the final totals.
+
+    Both states of each id come from one aggregation (the latest event
+    overall, and the latest stamped before ``at``), so the log is read and
+    shuffled once; the two per-ip totals reuse that exchange.
+    """
     events = read_changes(spark, tables)
-    return upsert_changes(ip_totals(current_rows(before(events, at))), ip_totals(current_rows(events)))
+    row = F.struct("op", "ip", "size")
+    early = F.when(F.col("ts") < F.lit(at).cast("timestamp"), F.col("seq"))
+    per_id = events.groupBy("id").agg(F.max_by(row, F.col("seq")).alias("now"), F.max_by(row, early).alias("then"))
+    now = per_id.filter(F.col("now.op") != DELETE).select(F.col("now.ip").alias("ip"), F.col("now.size").alias("size"))
+    then = per_id.filter(F.col("then").isNotNull() & (F.col("then.op") != DELETE)).select(
+        F.col("then.ip").alias("ip"), F.col("then.size").alias("size"))
+    return upsert_changes(ip_totals(then), ip_totals(now))
 
 
 def cdc_op_counts_hourly(spark: SparkSession, tables: str) -> DataFrame:

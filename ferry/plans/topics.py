@@ -18,7 +18,7 @@ from ferry.functions.json import classify_member, minified
 from ferry.functions.text import PARQUET_BUCKET_PATTERN, TEXT_BUCKET_PATTERN, hour_bucket, utf8_text
 from ferry.operators.ordinal import global_ordinals, running_max_before
 from ferry.operators.tokens import tokenize
-from ferry.session import work_dir
+from ferry.session import checkpoint_root, work_dir
 from ferry.sources.envelope import distinct_records, read_topic
 from ferry.sources.positions import (EARLIEST, LATEST, group_starts, offsets_for_timestamp as _offsets_at,
                                      read_from, resolve_group_starts, specific_starts)
@@ -107,10 +107,13 @@ def heavy_hitter_tokens(spark: SparkSession, tables: str, share: float = HEAVY_H
     """Tokens that each make up at least ``share`` of all tokens, with counts.
 
     Counts are exact: a grouped count with a map-side partial aggregate ships
-    at most one row per token and task, and the total is a scalar subquery.
+    at most one row per token and task.  The counts are checkpointed once, so
+    the total (a scalar subquery) reads that table instead of the records.
     """
+    checkpoint_root(spark)
     recs = distinct_records(topic(spark, tables), ["value"]).select(utf8_text("value").alias("text"))
     counts = tokenize(recs, "text", ",").groupBy("token").agg(F.count(F.lit(1)).alias("n_est"))
+    counts = counts.checkpoint(eager=True)
     total = counts.select(F.sum("n_est")).scalar()
     return counts.filter(F.col("n_est") >= total * F.lit(share)).select("token", "n_est")
 
@@ -119,12 +122,15 @@ def hot_key_share(spark: SparkSession, tables: str, min_share: float = 0.01) ->
     """Message keys holding at least ``min_share`` of a topic's records.
 
     Counting per (key, partition) first keeps a hot key from landing in one
-    task: the partial aggregate collapses it before the shuffle.
+    task: the partial aggregate collapses it before the shuffle.  Per-key
+    counts are checkpointed once and the total is read from them.
     """
+    checkpoint_root(spark)
     recs = distinct_records(topic(spark, tables), ["key"])
     per_part = recs.groupBy("key", "partition").agg(F.count(F.lit(1)).alias("_n"))
     per_key = per_part.groupBy("key").agg(F.sum("_n").alias("records"),
                                           F.count(F.lit(1)).cast("int").alias("partitions"))
+    per_key = per_key.checkpoint(eager=True)
     total = per_key.select(F.sum("records")).scalar()
     share = (F.col("records") / total).cast("double")
     return per_key.select("key", "records", share.alias("share"), "partitions").filter(F.col("share") >= min_share)
@@ -217,10 +223,10 @@ def consumer_lag(spark: SparkSession, tables: str) -> DataFrame:
     offsets: the group starts are joined on (topic, partition), a table of one
     row per group and partition.
     """
-    raw = all_topics(spark, tables)
-    starts = resolve_group_starts(raw, spark.read.parquet(table_path(tables, "group_offsets")),
+    recs = distinct_records(all_topics(spark, tables), [])
+    # Ranges come from the same de-duplicated records, so both uses share one scan and shuffle.
+    starts = resolve_group_starts(recs, spark.read.parquet(table_path(tables, "group_offsets")),
                                   GROUP_RESET_POLICY, EARLIEST)
-    recs = distinct_records(raw, [])
     behind = (recs.join(starts.select("group_id", "topic", "partition", "start_offset"), ["topic", "partition"])
               .filter(F.col("offset") >= F.col("start_offset"))
               .groupBy("group_id", "topic", "partition").agg(F.count(F.lit(1)).alias("_lag")))
