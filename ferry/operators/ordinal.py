@@ -45,11 +45,18 @@ def offset_ordinals(df: DataFrame, keys: list[str] | None = None, chunk: int = D
 
 
 def running_max_before(df: DataFrame, value: str, keys: list[str] | None = None, chunk: int = DEFAULT_CHUNK,
-                       out: str = "max_before") -> DataFrame:
+                       out: str = "max_before", deduplicate: bool = False) -> DataFrame:
     """Largest ``value`` among records with a lower offset within ``keys``
-    (null for the first record), computed chunk by chunk."""
+    (null for the first record), computed chunk by chunk.
+
+    With ``deduplicate``, repeated identical rows are removed inside the
+    chunk partitioning: rows are shuffled once by (keys, chunk), and the
+    de-duplication, the window and the chunk maxima all reuse that layout.
+    """
     keys = keys or ["topic", "partition"]
     c = offset_chunks(df, keys, chunk)
+    if deduplicate:
+        c = c.repartition(*keys, "_chunk").distinct()
     maxima = c.groupBy(*keys, "_chunk").agg(F.max(value).alias("_cmax"))
     before = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     prior = maxima.select(*keys, "_chunk", F.max("_cmax").over(before).alias("_prior"))

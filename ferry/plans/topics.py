@@ -249,10 +249,11 @@ def partition_offset_ranges(spark: SparkSession, tables: str) -> DataFrame:
 def late_record_report(spark: SparkSession, tables: str, chunk: int | None = None) -> DataFrame:
     """Out-of-order timestamps per partition: a record is late when a lower
     offset carries a later timestamp."""
-    recs = distinct_records(all_topics(spark, tables), ["timestamp"]).select(
-        "topic", "partition", "offset", F.unix_micros("timestamp").alias("ts_us"))
+    recs = all_topics(spark, tables).select("topic", "partition", "offset",
+                                            F.unix_micros("timestamp").alias("ts_us"))
     kw = {"chunk": chunk} if chunk else {}
-    marked = running_max_before(recs, "ts_us", **kw)
+    # Repeated captures are identical rows; they are removed within the chunk layout (one shuffle).
+    marked = running_max_before(recs, "ts_us", deduplicate=True, **kw)
     lateness = F.when(F.col("max_before") > F.col("ts_us"), F.col("max_before") - F.col("ts_us"))
     return marked.groupBy("topic", "partition").agg(
         F.count(F.lit(1)).alias("records"),
