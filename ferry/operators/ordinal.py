@@ -68,13 +68,19 @@ def running_max_before(df: DataFrame, value: str, keys: list[str] | None = None,
 
 
 def global_ordinals(df: DataFrame, order: list[str], num_ranges: int | None = None,
-                    out: str = "ordinal") -> DataFrame:
+                    out: str = "ordinal", deduplicate: bool = False) -> DataFrame:
     """0-based place of each row in the total order ``order`` (which must be
-    unique per row).  Work is spread over ``num_ranges`` range partitions."""
+    unique per distinct row).  Work is spread over ``num_ranges`` range
+    partitions.  With ``deduplicate``, identical rows (which share a sort key
+    and so a range) are removed inside the range layout, without another
+    shuffle."""
     spark = df.sparkSession
     checkpoint_root(spark)
     n = num_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(max(1, n), *order).sortWithinPartitions(*order)
+    ranged = df.repartitionByRange(max(1, n), *order)
+    if deduplicate:
+        ranged = ranged.distinct()
+    ranged = ranged.sortWithinPartitions(*order)
     tagged = ranged.withColumn("_mid", F.monotonically_increasing_id())
     tagged = tagged.select("*", F.shiftright("_mid", _LOCAL_BITS).alias("_range"),
                            F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)).alias("_local"))

@@ -139,9 +139,10 @@ def hot_key_share(spark: SparkSession, tables: str, min_share: float = 0.01) ->
 def count_window_batches(spark: SparkSession, tables: str, size: int = WINDOW_SIZE) -> DataFrame:
     """Tumbling windows of ``size`` records in (timestamp, partition, offset)
     order; only full windows fire."""
-    recs = distinct_records(topic(spark, tables), ["timestamp", "value"]).select("partition", "offset", "timestamp",
-                                                                                "value")
-    return summarize_count_windows(global_ordinals(recs, ["timestamp", "partition", "offset"]), size)
+    recs = topic(spark, tables).select("topic", "partition", "offset", "timestamp", "value")
+    # Repeated captures are identical rows: they are removed inside the range layout.
+    numbered = global_ordinals(recs, ["timestamp", "partition", "offset"], deduplicate=True)
+    return summarize_count_windows(numbered, size)
 
 
 def summarize_count_windows(numbered: DataFrame, size: int = WINDOW_SIZE, base: int = 0) -> DataFrame:
