@@ -6,13 +6,25 @@ from pyspark.sql import DataFrame
 
 from ferry.session import work_dir
 
+_CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written as Parquet under the session's checkpoint folder and read again.
 
-    What is read twice, or costs much, is written once; a lost executor then costs a file read and no recomputation.
-    The folder is a new one for each call and stays until the checkpoint folder is cleared.
+    What is read twice, or costs much, is written once; a lost executor then costs a file read and no recomputation, and
+    the shuffle files behind the table are freed as soon as it is complete.  The folder is a new one for each call and
+    stays until the checkpoint folder is cleared.
     """
-    path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = work_dir(spark, name)
+    before = spark.conf.get(_CLEAN_UP, None)
+    spark.conf.set(_CLEAN_UP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(_CLEAN_UP)
+        else:
+            spark.conf.set(_CLEAN_UP, before)
+    return spark.read.schema(df.schema).parquet(path)
