@@ -14,7 +14,7 @@ without one suffix array over the corpus:
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -194,30 +194,45 @@ def _compare_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield compare()
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for at in range(0, len(batch), 256):
-            part = batch.slice(at, 256)
-            kept, spans = [], []
-            for text, runs in zip(part.column(1).to_pylist(), part.column(2).to_pylist()):
-                data = np.frombuffer(text or b"", np.uint8)
-                depth = np.zeros(len(data) + 1, np.int64)
-                if runs:
-                    start, windows = np.array([(r["start"], r["windows"]) for r in runs]).T
-                    np.add.at(depth, start, 1)
-                    np.add.at(depth, start + windows + REPEATED_BYTES - 1, -1)
-                gone = np.cumsum(depth) > 0
-                edges = np.flatnonzero(np.diff(gone, prepend=False)).tolist()
-                kept.append(data[~gone[:-1]].tobytes())
-                spans.append([{"start": a, "end": b} for a, b in zip(edges[::2], edges[1::2])])
-            kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(kept, pa.binary()), pa.array(spans, kind)],
-                                             names=["id", "kept", "removed"])
-
-
-def remove_repeated_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def _to_characters(data: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """Removed spans as alternating starts and ends, drawn in so that every UTF-8 character stays or goes as a whole."""
+    leads = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))
+    starts = leads[np.searchsorted(leads, edges[::2])]
+    ends = leads[np.searchsorted(leads, edges[1::2], "right") - 1]
+    return np.stack([starts, ends], 1)[starts < ends].ravel()
+
+
+def _cut(whole_characters: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), 256):
+                part = batch.slice(at, 256)
+                kept, spans = [], []
+                for text, runs in zip(part.column(1).to_pylist(), part.column(2).to_pylist()):
+                    data = np.frombuffer(text or b"", np.uint8)
+                    depth = np.zeros(len(data) + 1, np.int64)
+                    if runs:
+                        start, windows = np.array([(r["start"], r["windows"]) for r in runs]).T
+                        np.add.at(depth, start, 1)
+                        np.add.at(depth, start + windows + REPEATED_BYTES - 1, -1)
+                    edges = np.flatnonzero(np.diff(np.cumsum(depth) > 0, prepend=False))
+                    if whole_characters:
+                        edges = _to_characters(data, edges)
+                    bounds = [0, *edges.tolist(), len(data)]
+                    kept.append(b"".join(data[a:b].tobytes() for a, b in zip(bounds[::2], bounds[1::2])))
+                    spans.append([{"start": a, "end": b} for a, b in zip(bounds[1:-1:2], bounds[2:-1:2])])
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(kept, pa.binary()), pa.array(spans, kind)],
+                                                 names=["id", "kept", "removed"])
+    return cut
+
+
+def remove_repeated_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                         whole_characters: bool = False) -> DataFrame:
     """(id, kept, removed), one row per row of ``docs``: the UTF-8 bytes that stay, and the (start, end) spans that go.
 
+    With ``whole_characters``, a character of several bytes stays unless all of it is repeated, so ``kept`` is a text.
     A null text counts as empty and has nothing to remove.  Rows with equal ids don't remove each other's text, and a row
     without an id keeps all of its own and removes nothing elsewhere.  Other columns are not read.
     """
@@ -237,7 +252,7 @@ def remove_repeated_text(docs: DataFrame, id_col: str = "doc_id", text_col: str
     gone = runs.where("repeated").select("id", "start", "windows").unionByName(compared)
     gone = gone.groupBy("id").agg(F.collect_list(F.struct("start", "windows")).alias("runs"))
     cut = rows.join(gone, "id", "left").select("id", "text", "runs")
-    cut = cut.mapInArrow(_cut, "id bigint, kept binary, removed array<struct<start:bigint,end:bigint>>")
+    cut = cut.mapInArrow(_cut(whole_characters), "id bigint, kept binary, removed array<struct<start:bigint,end:bigint>>")
     return cut.withColumnRenamed("id", id_col)
 
 
