@@ -11,10 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_FIELD = r'[ \t]*(?:"(?:[^"]|"")*"|[^,"]*)[ \t]*'
-WELL_FORMED = rf"\A{_FIELD}(?:,{_FIELD})*\z"
-# A comma splits fields only when an even number of quotes follows it.
-_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*\z)'
+# Possessive loops never step back, so a field of any length takes one pass and no stack.
+_FIELD = r'[ \t]*+(?:"(?:[^"]++|"")*+"|[^,"]*+)[ \t]*+'
+WELL_FORMED = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 PLAIN_INT = r"\A[+-]?[0-9]+\z"
 
 
@@ -30,14 +29,15 @@ def strip_line_break(text) -> Column:
 def csv_fields(line) -> Column:
     """Raw fields of a CSV line, or null when the line is not well-formed CSV."""
     c = _col(line)
-    return F.when(c.rlike(WELL_FORMED), F.split(c, _SPLIT, -1))
+    fields = F.regexp_extract_all(F.concat(F.lit(","), c), F.lit(f",({_FIELD})"), F.lit(1))
+    return F.when(c.rlike(WELL_FORMED), fields)
 
 
 def field_value(raw) -> Column:
     """Field text with surrounding spaces dropped and quotes removed; an empty
     unquoted field gives null."""
     t = F.regexp_replace(_col(raw), r"\A[ \t]+|[ \t]+\z", "")
-    quoted = t.rlike(r'\A".*"\z') & (F.length(t) >= 2)
+    quoted = t.startswith('"') & t.endswith('"') & (F.length(t) >= 2)
     inner = F.regexp_replace(F.substring(t, F.lit(2), F.length(t) - 2), '""', '"')
     return F.when(quoted, inner).when(t == "", F.lit(None).cast("string")).otherwise(t)
 

@@ -35,13 +35,12 @@ def strip_one_cr(line) -> Column:
 
 
 def lines_of(text) -> Column:
-    """Array of the LF-separated pieces of a text, CRs still attached.
+    """Array of a text's lines: cut at each LF, together with one CR before it.
 
-    A final line without LF counts, a final LF does not start an empty line,
-    and an empty text has no lines.  Apply ``strip_one_cr`` to each line after
-    exploding, so the CR rule runs inside generated code.
+    A final line without LF counts and keeps its CR, a final LF does not start
+    an empty line, and an empty text has no lines.
     """
-    parts = F.split(_col(text), "\n", -1)
+    parts = F.split(_col(text), "\r?\n", -1)
     return F.when(F.try_element_at(parts, F.lit(-1)) == F.lit(""),
                   F.slice(parts, 1, F.greatest(F.size(parts) - 1, F.lit(0)))).otherwise(parts)
 

@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ferry.functions.json import classify_member, minified
+from ferry.functions.json import accept_repeated_members, classify_member, minified
 from ferry.functions.text import PARQUET_BUCKET_PATTERN, TEXT_BUCKET_PATTERN, hour_bucket, utf8_text
 from ferry.operators.ordinal import global_ordinals, running_max_before
 from ferry.operators.tokens import tokenize
@@ -289,6 +289,7 @@ def value_size_quantiles(spark: SparkSession, tables: str, accuracy: int = 10000
 def json_k_type_profile(spark: SparkSession, tables: str, field: str = "k") -> DataFrame:
     """Records per class of the relayed field: its JSON kind, or why a relay
     would reject the record."""
+    accept_repeated_members(spark)
     recs = distinct_records(topic(spark, tables, "json_topic"), ["value"])
     return recs.groupBy(classify_member(F.col("value").cast("string"), field).alias("kind")).agg(
         F.count(F.lit(1)).alias("records"))
@@ -296,6 +297,7 @@ def json_k_type_profile(spark: SparkSession, tables: str, field: str = "k") -> D
 
 def json_reject_report(spark: SparkSession, tables: str, field: str = "k") -> DataFrame:
     """Records a relay of ``field`` rejects, with position and reason."""
+    accept_repeated_members(spark)
     recs = distinct_records(topic(spark, tables, "json_topic"), ["value"])
     cls = classify_member(F.col("value").cast("string"), field)
     reason = F.when(cls == "missing", F.lit("missing_k")).otherwise(cls)
@@ -307,6 +309,7 @@ def json_reject_report(spark: SparkSession, tables: str, field: str = "k") -> Da
 def json_record_decode(spark: SparkSession, tables: str) -> DataFrame:
     """Keys and values as whitespace-free JSON text with a metadata struct;
     records whose non-null key or value is empty or malformed are left out."""
+    accept_repeated_members(spark)
     recs = distinct_records(topic(spark, tables, "json_topic"), ["key", "value"])
     key_json = minified(F.col("key").cast("string"))
     value_json = minified(F.col("value").cast("string"))

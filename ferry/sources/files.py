@@ -34,9 +34,8 @@ def stored_file_lines(files: DataFrame, folder: str | None = None) -> DataFrame:
     files directly in ``folder``.  ``line_no`` is 1-based within a file."""
     if folder is not None:
         files = files.filter(visible_in_folder("path", folder))
-    exploded = files.select("path", F.posexplode(lines_of(utf8_text("content"))).alias("pos", "raw"))
-    return exploded.select("path", (F.col("pos") + 1).cast("bigint").alias("line_no"),
-                           strip_one_cr("raw").alias("line"))
+    exploded = files.select("path", F.posexplode(lines_of(utf8_text("content"))).alias("pos", "line"))
+    return exploded.select("path", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
 
 
 def visible_files(spark: SparkSession, folder: str) -> list[str]:
@@ -48,7 +47,9 @@ def read_text_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Lines of the visible files directly in ``folder`` as ``(path, line)``.
 
     Spark's text source splits at LF only (``lineSep``), so a lone CR stays in
-    its line; one trailing CR is then dropped and invalid UTF-8 replaced.
+    its line; one trailing CR is then dropped and invalid UTF-8 replaced.  The
+    source doesn't tell whether a file's last line ended in LF, so a CR at the
+    very end of a file is dropped as well.
     Large files are split across tasks by the file source.
     """
     paths = visible_files(spark, folder)

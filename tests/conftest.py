@@ -25,8 +25,3 @@ def data_root() -> Path:
 @pytest.fixture(scope="session")
 def tables(data_root) -> str:
     return str(data_root / "sf0.001")
-
-
-def rows(df):
-    """Rows as a sorted list of tuples (None sorts first)."""
-    return sorted((tuple(r) for r in df.collect()), key=lambda t: tuple((v is not None, v) for v in t))

@@ -1,6 +1,6 @@
 from ferry.operators.changelog import current_rows, deleted_ids, ip_totals, upsert_changes
 
-from conftest import rows
+from sorted_rows import rows
 
 SCHEMA = "seq bigint, op string, id int, ip string, size int, ts timestamp"
 # The worked change log: snapshot reads, an update moving id 2, an insert

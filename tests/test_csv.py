@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from ferry.functions.csv import csv_fields, field_value, strip_line_break, two_int_fields
 
@@ -35,3 +36,11 @@ def test_csv_fields_with_quotes(spark):
     assert out[4] is None
     vals = df.select(field_value(csv_fields("v")[1]).alias("x")).collect()
     assert [r.x for r in vals][:3] == ["arbe1, jr", "name", 'say "hi"']
+
+
+def test_a_quoted_field_of_any_length(spark):
+    name = 'a, ""b"" ' * 12_000
+    df = spark.createDataFrame([(f'1,"{name}"',), (",",), (f'1,"{name}',)], "v string")
+    found = df.select(csv_fields("v").alias("f")).select("f", field_value(F.get("f", F.lit(1))).alias("name")).collect()
+    assert found[0].name == name.replace('""', '"')
+    assert found[1].f == ["", ""] and found[2].f is None

@@ -7,10 +7,11 @@ from ferry.sources.files import read_text_folder, stored_file_lines, visible_in_
 
 
 def test_lines_split_at_lf_and_drop_one_cr(spark):
-    df = spark.createDataFrame([("f", b"a:b\r\n\nc\rd\n"), ("g", b""), ("h", b"x\r\r\ny"), ("i", b"\n")],
+    df = spark.createDataFrame([("f", b"a:b\r\n\nc\rd\n"), ("g", b""), ("h", b"x\r\r\ny"), ("i", b"\n"), ("j", b"x\r")],
                                "path string, content binary")
     got = sorted(tuple(r) for r in stored_file_lines(df).collect())
-    assert got == [("f", 1, "a:b"), ("f", 2, ""), ("f", 3, "c\rd"), ("h", 1, "x\r"), ("h", 2, "y"), ("i", 1, "")]
+    assert got == [("f", 1, "a:b"), ("f", 2, ""), ("f", 3, "c\rd"), ("h", 1, "x\r"), ("h", 2, "y"), ("i", 1, ""),
+                   ("j", 1, "x\r")]
 
 
 def test_invalid_utf8_becomes_replacement_character(spark):
