@@ -64,7 +64,7 @@ def build_parser() -> argparse.ArgumentParser:
                                    ("topic-to-database", "tokens-db", "records to a database table")]:
         p = sub.add_parser(name, help=help_text)
         _stream_args(p, group)
-        p.add_argument("--prefix", default="part")
+        p.add_argument("--prefix", default="prefix")
         p.add_argument("--suffix", default="")
         if name == "topic-to-database":
             p.add_argument("--jdbc-url", default=None)
@@ -87,18 +87,18 @@ def main(argv: list[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     spark = build_session(args.master, f"ferry-{args.job}")
     from ferry.plans import streams, wordcount
-    from ferry.sinks.console import preview
+    from ferry.sinks.console import print_rows
     from ferry.streaming import stateful
 
     if args.job == "wordcount":
         if args.pairs:
             from ferry.sources.files import read_text_folder
-            preview(wordcount.token_pairs(read_text_folder(spark, args.folder), args.sep), 1000)
+            print_rows(wordcount.token_pairs(read_text_folder(spark, args.folder), args.sep))
         else:
-            preview(wordcount.count_folder_tokens(spark, args.folder, args.sep), 1000)
+            print_rows(wordcount.count_folder_tokens(spark, args.folder, args.sep))
         return 0
     if args.job == "roster":
-        preview(wordcount.roster_batch_table(spark, args.tables, args.folder), 1000)
+        print_rows(wordcount.roster_batch_table(spark, args.tables, args.folder))
         if args.rejects:
             wordcount.roster_rejects(spark, args.tables, args.folder).write.mode("append").parquet(args.rejects)
         return 0
@@ -113,15 +113,15 @@ def main(argv: list[str] | None = None) -> int:
                                     group_id=args.group, echo=args.echo, **common)
     elif args.job == "hourly-parquet":
         q = streams.run_hourly_token_parquet(spark, args.source, args.out, args.checkpoint, groups, group_id=args.group,
-                                             prefix=args.prefix, suffix=args.suffix or ".parquet", echo=args.echo,
+                                             prefix=args.prefix, suffix=args.suffix or ".ext", echo=args.echo,
                                              **common)
     elif args.job == "rolling-archive":
         q = streams.run_rolling_text_archive(spark, args.source, args.out, args.checkpoint, groups,
                                              group_id=args.group, prefix=args.prefix, suffix=args.suffix or ".txt",
-                                             **common)
+                                             echo=args.echo, **common)
     elif args.job == "sequence-files":
         q = streams.run_sequence_file_archive(spark, args.source, args.out, args.checkpoint, groups,
-                                              group_id=args.group, prefix=args.prefix, suffix=args.suffix or ".seq",
+                                              group_id=args.group, prefix=args.prefix, suffix=args.suffix or ".ext",
                                               echo=args.echo, **common)
     elif args.job == "topic-to-database":
         props = {k: v for k, v in {"user": args.jdbc_user, "password": args.jdbc_password,
@@ -131,9 +131,9 @@ def main(argv: list[str] | None = None) -> int:
                                           echo=args.echo, **common)
     elif args.job == "csv-sql":
         q = streams.run_csv_topic_sql(spark, args.source, args.out, args.checkpoint, query=args.query,
-                                      on_malformed=args.on_malformed, **common)
+                                      on_malformed=args.on_malformed, echo=args.echo, **common)
     elif args.job == "cdc-totals":
-        q = stateful.run_changelog_totals(spark, args.source, args.out, args.checkpoint, **common)
+        q = stateful.run_changelog_totals(spark, args.source, args.out, args.checkpoint, echo=args.echo, **common)
     else:
         raise SystemExit(f"unknown job {args.job}")
     if not args.bounded:

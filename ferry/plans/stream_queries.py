@@ -69,7 +69,7 @@ def named_part_files(spark: SparkSession, tables: str) -> DataFrame:
 def saved_positions(spark: SparkSession, tables: str) -> DataFrame:
     """Per partition, the position the hourly landing saved for its restart."""
     root = _hourly_token_run(spark, tables)
-    starts = spark.read.parquet(f"{root}/checkpoint/_starts")
+    starts = streams.saved_starts(spark, f"{root}/checkpoint", lambda: None)
     return streams.saved_positions(spark, f"{root}/out", starts)
 
 
@@ -118,8 +118,8 @@ def csv_topic_sql(spark: SparkSession, tables: str) -> DataFrame:
     root = work_dir(spark, "csv-topic-sql")
     streams.run_csv_topic_sql(spark, tables, f"{root}/out", f"{root}/checkpoint", _glob("csv_topic"),
                               on_malformed="reject", bounded=True)
-    return spark.read.schema("src_partition int, src_offset bigint, user_id bigint, item_id bigint").parquet(
-        f"{root}/out/result")
+    return BatchLog(spark, f"{root}/out/result").read(
+        "src_partition int, src_offset bigint, user_id bigint, item_id bigint")
 
 
 def parquet_stream_landing(spark: SparkSession, tables: str) -> DataFrame:
@@ -133,7 +133,7 @@ def parquet_stream_landing(spark: SparkSession, tables: str) -> DataFrame:
 def fan_out_relay(spark: SparkSession, tables: str) -> DataFrame:
     root = work_dir(spark, "fan-out")
     streams.run_fan_out_relay(spark, tables, f"{root}/out", f"{root}/checkpoint", _glob("string_topic"),
-                              bounded=True, echo=False)
+                              bounded=True)
     t = BatchLog(spark, f"{root}/out/topic").read(streams.TOPIC_RECORDS_SCHEMA)
     return t.select(F.col("partition").alias("src_partition"), F.col("offset").alias("src_offset"),
                     F.col("value").cast("string").alias("text"))

@@ -10,6 +10,7 @@ that is also its progress-save interval.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ferry import fs
 from ferry.functions.avro import USER_SCHEMA
-from ferry.functions.json import classify_member, member_as_text
+from ferry.functions.json import accept_repeated_members, classify_member, member_as_text
 from ferry.functions.text import PARQUET_BUCKET_PATTERN, TEXT_BUCKET_PATTERN, hour_bucket, utf8_text
 from ferry.operators.tokens import tokenize
 from ferry.plans.avro_topic import decode_users, encode_users
@@ -28,8 +29,7 @@ from ferry.sinks.database import KeyedTableSink, write_jdbc_batch
 from ferry.sinks.files import write_named_parts, write_rolling_text, write_sequence_files
 from ferry.sinks.topic import to_topic_records
 from ferry.sources.envelope import ENVELOPE_SCHEMA, distinct_records, read_topic, read_topic_stream
-from ferry.sources.positions import (EARLIEST, LATEST, group_starts, latest_starts, read_from,
-                                     specific_starts)
+from ferry.sources.positions import EARLIEST, LATEST, group_starts, read_from, specific_starts
 from ferry.streaming.runner import CHECKPOINT_INTERVAL, DATABASE_CHECKPOINT_INTERVAL, start
 
 TOPIC_RECORDS_SCHEMA = "key binary, value binary, topic string, partition int, offset bigint, " \
@@ -51,15 +51,21 @@ def source_snapshot(spark: SparkSession, source: str, file_glob: str | None = No
 
 
 def saved_starts(spark: SparkSession, checkpoint: str, compute: Callable[[], DataFrame | None]) -> DataFrame | None:
-    """Start positions saved at first start and reused by every restart."""
-    path = f"{checkpoint.rstrip('/')}/_starts"
-    if fs.exists(spark, f"{path}/_SUCCESS"):
-        return spark.read.parquet(path)
-    starts = compute()
-    if starts is None:
-        return None
-    starts.select("topic", "partition", "start_offset").write.parquet(path)
-    return spark.read.parquet(path)
+    """Start positions saved at first start and reused by every restart.
+
+    The table is written to a folder of its own, whose name is saved when it
+    is complete, so a stop in between leaves nothing that a restart reads.
+    """
+    named = f"{checkpoint.rstrip('/')}/_starts"
+    folder = fs.read_text(spark, named)
+    if folder is None:
+        starts = compute()
+        if starts is None:
+            return None
+        folder = f"{named}-{uuid.uuid4().hex[:12]}"
+        starts.select("topic", "partition", "start_offset").write.parquet(folder)
+        fs.write_text(spark, named, folder)
+    return spark.read.schema("topic string, partition int, start_offset bigint").parquet(folder)
 
 
 def group_start_rule(spark: SparkSession, source: str, file_glob: str | None, group_offsets: DataFrame,
@@ -68,10 +74,13 @@ def group_start_rule(spark: SparkSession, source: str, file_glob: str | None, gr
     return lambda: group_starts(source_snapshot(spark, source, file_glob), group_offsets, group_id, policy)
 
 
-def started(stream: DataFrame, starts: DataFrame | None, missing: str = "skip") -> DataFrame:
-    """Distinct records at or after their partition's start."""
-    recs = distinct_records(stream)
-    return recs if starts is None else read_from(recs, F.broadcast(starts), missing)
+def started(stream: DataFrame, starts: DataFrame | None) -> DataFrame:
+    """Distinct records at or after their partition's start.
+
+    A partition without a saved start appeared after the job's first start and
+    is read from its first record.
+    """
+    return distinct_records(stream if starts is None else read_from(stream, starts, "all"))
 
 
 def _positions(batch: DataFrame) -> dict:
@@ -88,7 +97,8 @@ def run_json_field_relay(spark: SparkSession, source: str, out: str, checkpoint:
     """Relay the text of JSON field ``field`` of each record to a string topic,
     keeping record timestamps; rejected records go to ``<out>/rejects`` with
     partition, offset and reason."""
-    recs = started(source_stream(spark, source, file_glob, max_files_per_trigger), starts, "all")
+    accept_repeated_members(spark)
+    recs = started(source_stream(spark, source, file_glob, max_files_per_trigger), starts)
     text = F.col("value").cast("string")
     shaped = recs.select("partition", "offset", "timestamp", member_as_text(text, field).alias("k_text"),
                          classify_member(text, field).alias("_class"))
@@ -179,7 +189,7 @@ def token_rows(recs: DataFrame) -> DataFrame:
 
 def run_hourly_token_parquet(spark: SparkSession, source: str, out: str, checkpoint: str, group_offsets: DataFrame,
                              file_glob: str | None = None, group_id: str = "tokens-parquet",
-                             prefix: str = "tokens", suffix: str = ".parquet", bounded: bool = False,
+                             prefix: str = "prefix", suffix: str = ".ext", bounded: bool = False,
                              echo: bool = False, starts: DataFrame | None = None,
                              max_files_per_trigger: int | None = None, after_commit=None):
     """Split values into user rows and land them as Parquet in hourly folders,
@@ -187,7 +197,7 @@ def run_hourly_token_parquet(spark: SparkSession, source: str, out: str, checkpo
     if starts is None:
         starts = saved_starts(spark, checkpoint, group_start_rule(spark, source, file_glob, group_offsets, group_id))
     recs = started(source_stream(spark, source, file_glob, max_files_per_trigger), starts)
-    rows = token_rows(recs)
+    recs = recs.select("partition", "offset", "timestamp", "value")
     positions = BatchLog(spark, f"{out}/_positions")
 
     def land(batch: DataFrame, batch_id: int) -> None:
@@ -195,15 +205,16 @@ def run_hourly_token_parquet(spark: SparkSession, source: str, out: str, checkpo
             drain(batch)
             return
         batch.persist()
+        rows = token_rows(batch)
         if echo:
-            print_rows(batch.select("bucket", "user"))
-        write_named_parts(batch.select("bucket", "user"), batch_id, out, prefix, suffix)
+            print_rows(rows.select("bucket", "user"))
+        write_named_parts(rows, batch_id, out, prefix, suffix, source_cols=("partition", "offset"))
         positions.commit(batch_id, {"positions": _positions(batch)})
         batch.unpersist()
         if after_commit:
             after_commit(batch_id)
 
-    return start(rows.writeStream.foreachBatch(land), checkpoint, bounded, CHECKPOINT_INTERVAL, None)
+    return start(recs.writeStream.foreachBatch(land), checkpoint, bounded, CHECKPOINT_INTERVAL, None)
 
 
 def saved_positions(spark: SparkSession, out: str, starts: DataFrame) -> DataFrame:
@@ -223,7 +234,7 @@ def saved_positions(spark: SparkSession, out: str, starts: DataFrame) -> DataFra
 def run_rolling_text_archive(spark: SparkSession, source: str, out: str, checkpoint: str, group_offsets: DataFrame,
                              file_glob: str | None = None, group_id: str = "tokens-archive",
                              prefix: str = "archive", suffix: str = ".txt", bounded: bool = False,
-                             starts: DataFrame | None = None):
+                             echo: bool = False, starts: DataFrame | None = None):
     """Archive each record's text as one line in hourly folders, files rolled
     by size (and by the trigger for age and idle time)."""
     if starts is None:
@@ -234,6 +245,8 @@ def run_rolling_text_archive(spark: SparkSession, source: str, out: str, checkpo
         F.col("offset").alias("src_offset"), utf8_text("value").alias("text"))
 
     def archive(batch: DataFrame, batch_id: int) -> None:
+        if echo:
+            print_rows(batch.select("text"))
         write_rolling_text(batch, batch_id, out, prefix=prefix, suffix=suffix)
 
     return start(lines.writeStream.foreachBatch(archive), checkpoint, bounded, CHECKPOINT_INTERVAL, None)
@@ -243,7 +256,7 @@ def run_rolling_text_archive(spark: SparkSession, source: str, out: str, checkpo
 
 def run_sequence_file_archive(spark: SparkSession, source: str, out: str, checkpoint: str, group_offsets: DataFrame,
                               file_glob: str | None = None, group_id: str = "tokens-seqfile",
-                              prefix: str = "tokens", suffix: str = ".seq", bounded: bool = False,
+                              prefix: str = "prefix", suffix: str = ".ext", bounded: bool = False,
                               echo: bool = False, starts: DataFrame | None = None):
     """Land each record's text as a (null key, text value) SequenceFile pair."""
     if starts is None:
@@ -299,14 +312,24 @@ def read_database_table(spark: SparkSession, out: str) -> DataFrame:
 # ---------------------------------------------------------------- J8: SQL over the CSV topic
 
 def run_csv_topic_sql(spark: SparkSession, source: str, out: str, checkpoint: str, file_glob: str | None = None,
-                      query: str | None = None, on_malformed: str = "fail", bounded: bool = False):
+                      query: str | None = None, on_malformed: str = "fail", bounded: bool = False,
+                      echo: bool = False):
     """Register the CSV topic (from the earliest offset) as a streaming table,
     run SQL over it and land the result as Parquet; rejects (when chosen) go
     to ``<out>/rejects`` with partition, offset and text."""
     recs = distinct_records(source_stream(spark, source, file_glob))
     register_csv_table(spark, recs, TABLE_NAME, on_malformed)
     result = spark.sql(query or f"SELECT src_partition, src_offset, user_id, item_id FROM {TABLE_NAME}")
-    q = start(result.writeStream.format("parquet").option("path", f"{out}/result"), f"{checkpoint}/result", bounded)
+    log = BatchLog(spark, f"{out}/result")
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        if echo:
+            print_rows(batch)
+        log.write(batch, batch_id)
+        batch.unpersist()
+
+    q = start(result.writeStream.foreachBatch(land), f"{checkpoint}/result", bounded)
     if on_malformed == "reject":
         start(csv_rejects(recs).writeStream.format("parquet").option("path", f"{out}/rejects"),
               f"{checkpoint}/rejects", bounded)

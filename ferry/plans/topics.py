@@ -139,18 +139,23 @@ def hot_key_share(spark: SparkSession, tables: str, min_share: float = 0.01) ->
 def count_window_batches(spark: SparkSession, tables: str, size: int = WINDOW_SIZE) -> DataFrame:
     """Tumbling windows of ``size`` records in (timestamp, partition, offset)
     order; only full windows fire."""
-    recs = topic(spark, tables).select("topic", "partition", "offset", "timestamp", "value")
+    recs = with_token_count(topic(spark, tables)).select("topic", "partition", "offset", "timestamp", "tokens")
     # Repeated captures are identical rows: they are removed inside the range layout.
     numbered = global_ordinals(recs, ["timestamp", "partition", "offset"], deduplicate=True)
     return summarize_count_windows(numbered, size)
 
 
+def with_token_count(records: DataFrame) -> DataFrame:
+    """``records`` with ``tokens``, the number of comma tokens of the value (none for null)."""
+    count = F.when(F.col("value").isNotNull(), F.size(F.split(utf8_text("value"), ",", -1))).otherwise(0)
+    return records.withColumn("tokens", count)
+
+
 def summarize_count_windows(numbered: DataFrame, size: int = WINDOW_SIZE, base: int = 0) -> DataFrame:
     """Full windows of ``size`` consecutive ordinals: window_id, first_ts,
-    last_ts and tokens (comma tokens of non-null values)."""
-    tokens = F.when(F.col("value").isNotNull(), F.size(F.split(utf8_text("value"), ",", -1))).otherwise(0)
+    last_ts and the sum of ``tokens``."""
     w = numbered.select(F.floor((F.col("ordinal") + base) / size).cast("bigint").alias("window_id"),
-                        "timestamp", tokens.alias("_t"))
+                        "timestamp", F.col("tokens").alias("_t"))
     agg = w.groupBy("window_id").agg(F.count(F.lit(1)).alias("_n"), F.min("timestamp").alias("first_ts"),
                                      F.max("timestamp").alias("last_ts"), F.sum("_t").cast("bigint").alias("tokens"))
     return agg.filter(F.col("_n") == size).select("window_id", "first_ts", "last_ts", "tokens")
@@ -264,18 +269,20 @@ def late_record_report(spark: SparkSession, tables: str, chunk: int | None = Non
 
 def hourly_topic_volume(spark: SparkSession, tables: str) -> DataFrame:
     """Records, tombstones and payload bytes per topic and hour of record time."""
-    recs = distinct_records(all_topics(spark, tables), ["timestamp", "value"])
+    # Repeats are identical rows, so a payload's size stands for the payload in the shuffle.
+    sized = all_topics(spark, tables).withColumn("size", F.octet_length("value"))
+    recs = distinct_records(sized, ["timestamp", "size"])
     return recs.groupBy("topic", hour_bucket("timestamp").alias("bucket")).agg(
         F.count(F.lit(1)).alias("records"),
-        F.count(F.when(F.col("value").isNull(), 1)).alias("tombstones"),
-        F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).cast("bigint").alias("value_bytes"))
+        F.count(F.when(F.col("size").isNull(), 1)).alias("tombstones"),
+        F.coalesce(F.sum("size"), F.lit(0)).cast("bigint").alias("value_bytes"))
 
 
 def value_size_quantiles(spark: SparkSession, tables: str, accuracy: int = 10000) -> DataFrame:
     """Per topic: records with a value, approximate p50/p90/p99 of value size
     (actual sizes, rank error about 1/accuracy) and the exact maximum."""
-    recs = distinct_records(all_topics(spark, tables), ["value"]).filter(F.col("value").isNotNull())
-    sized = recs.select("topic", F.octet_length("value").cast("bigint").alias("size"))
+    sized = all_topics(spark, tables).withColumn("size", F.octet_length("value").cast("bigint"))
+    sized = distinct_records(sized, ["size"]).filter(F.col("size").isNotNull())
     agg = sized.groupBy("topic").agg(
         F.count(F.lit(1)).alias("records"),
         F.percentile_approx("size", [0.5, 0.9, 0.99], accuracy).alias("_q"),
@@ -290,16 +297,17 @@ def json_k_type_profile(spark: SparkSession, tables: str, field: str = "k") -> D
     """Records per class of the relayed field: its JSON kind, or why a relay
     would reject the record."""
     accept_repeated_members(spark)
-    recs = distinct_records(topic(spark, tables, "json_topic"), ["value"])
-    return recs.groupBy(classify_member(F.col("value").cast("string"), field).alias("kind")).agg(
+    kinds = topic(spark, tables, "json_topic").withColumn("kind", classify_member(F.col("value").cast("string"), field))
+    return distinct_records(kinds, ["kind"]).groupBy("kind").agg(
         F.count(F.lit(1)).alias("records"))
 
 
 def json_reject_report(spark: SparkSession, tables: str, field: str = "k") -> DataFrame:
     """Records a relay of ``field`` rejects, with position and reason."""
     accept_repeated_members(spark)
-    recs = distinct_records(topic(spark, tables, "json_topic"), ["value"])
-    cls = classify_member(F.col("value").cast("string"), field)
+    kinds = topic(spark, tables, "json_topic").withColumn("_kind", classify_member(F.col("value").cast("string"), field))
+    recs = distinct_records(kinds, ["_kind"])
+    cls = F.col("_kind")
     reason = F.when(cls == "missing", F.lit("missing_k")).otherwise(cls)
     return (recs.select(*src_cols(), cls.alias("_c"), reason.alias("reason"))
             .filter(F.col("_c").isin("null_value", "malformed", "not_object", "missing"))

@@ -60,8 +60,12 @@ class BatchLog:
         return out
 
     def last(self) -> dict | None:
-        e = self.entries()
-        return e[-1] if e else None
+        """The newest batch's entry; earlier markers are listed but not read."""
+        names = [f["name"] for f in fs.list_files(self.spark, f"{self.root}/_commits") if f["name"].isdigit()]
+        if not names:
+            return None
+        newest = max(names)
+        return json.loads(fs.read_text(self.spark, f"{self.root}/_commits/{newest}")) | {"batch_id": int(newest)}
 
     def write(self, df: DataFrame, batch_id: int, fmt: str = "parquet") -> bool:
         """Write one batch and commit it; False when it was already committed."""

@@ -8,13 +8,18 @@ batch DataFrame on the driver.
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from ferry.sinks.batchlog import drain
+
 
 def _print_partition(rows):
-    for row in rows:
-        print("\t".join("" if v is None else str(v) for v in row), flush=True)
+    for row in rows:  # each line in one write, so that lines of several tasks don't mix
+        sys.stdout.write("\t".join("" if v is None else str(v) for v in row) + "\n")
+    sys.stdout.flush()
 
 
 def print_rows(df: DataFrame) -> None:
@@ -22,10 +27,19 @@ def print_rows(df: DataFrame) -> None:
     df.foreachPartition(_print_partition)
 
 
-def console_writer(df: DataFrame, num_rows: int = 20, truncate: bool = False) -> DataStreamWriter:
-    """Spark's console sink for a streaming DataFrame (first rows per batch)."""
-    return (df.writeStream.format("console").option("numRows", str(num_rows))
-            .option("truncate", str(truncate).lower()))
+def preview_writer(df: DataFrame, num_rows: int = 20) -> DataStreamWriter:
+    """Show the first rows of each batch of a streaming DataFrame.
+
+    Only those rows reach the driver.  The rest of the batch is still computed,
+    since stateful steps before it save their state when all of it is done.
+    """
+    def show(batch: DataFrame, _batch_id: int) -> None:
+        batch.persist()
+        drain(batch)
+        preview(batch, num_rows)
+        batch.unpersist()
+
+    return df.writeStream.foreachBatch(show)
 
 
 def preview(df: DataFrame, num_rows: int = 20) -> None:

@@ -83,7 +83,7 @@ def kafka_reader_options(bootstrap_servers: str, topic: str, starting_offsets: s
     ``starting_offsets`` is ``"earliest"``, ``"latest"`` or a per-partition map
     ``{topic: {partition: offset}}`` in which -2 means earliest and -1 latest.
     """
-    opts = {"kafka.bootstrap.servers": bootstrap_servers, "subscribe": topic, "failOnDataLoss": "false"}
+    opts = {"kafka.bootstrap.servers": bootstrap_servers, "subscribe": topic, "failOnDataLoss": "true"}
     if isinstance(starting_offsets, dict):
         opts["startingOffsets"] = json.dumps(
             {t: {str(p): int(o) for p, o in parts.items()} for t, parts in starting_offsets.items()})

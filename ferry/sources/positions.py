@@ -98,7 +98,8 @@ def read_from(records: DataFrame, starts: DataFrame, missing: str = "skip") -> D
     ``missing`` says what happens to partitions absent from ``starts``:
     ``skip`` reads nothing from them, ``all`` reads everything.
     """
-    s = starts.select("topic", "partition", F.col("start_offset").alias("_start"))
+    # One row per topic partition, so a copy on every executor is small whatever the topic's size.
+    s = F.broadcast(starts.select("topic", "partition", F.col("start_offset").alias("_start")))
     if missing == "all":
         joined = records.join(s, ["topic", "partition"], "left")
         return joined.filter(F.col("_start").isNull() | (F.col("offset") >= F.col("_start"))).drop("_start")

@@ -22,17 +22,19 @@ def start(writer: DataStreamWriter, checkpoint: str, bounded: bool = False,
 
     A stateful query fixes its number of state partitions (its shuffle
     partitions) when it first starts, and keeps it for the life of the
-    checkpoint.  It is set here to ``state_partitions``, by default the
-    cluster's default parallelism, for this query only: the stream runs on a
-    copy of the session taken at start, so the session itself is left as it
-    was.
+    checkpoint.  It is ``state_partitions``, else the session's setting
+    ``spark.ferry.statePartitions``, else the cluster's parallelism at that
+    moment; where executors come and go, set it.  It holds for this query only:
+    the stream runs on a copy of the session taken at start, so the session
+    itself is left as it was.
     """
     writer = writer.option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
     writer = writer.trigger(availableNow=True) if bounded else writer.trigger(processingTime=interval)
     spark = writer._spark
-    partitions = state_partitions or max(1, spark.sparkContext.defaultParallelism)
+    chosen = state_partitions or spark.conf.get("spark.ferry.statePartitions", None)
+    partitions = int(chosen or max(1, spark.sparkContext.defaultParallelism))
     previous = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
     try:

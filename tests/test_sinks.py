@@ -1,8 +1,11 @@
+import re
+
+import pytest
 from pyspark.sql import functions as F
 
 from ferry import fs
 from ferry.sinks.batchlog import BatchLog
-from ferry.sinks.files import (published_files, read_published, read_rolled_lines, read_sequence_files,
+from ferry.sinks.files import (CHUNK_OFFSETS, published_files, read_published, read_rolled_lines, read_sequence_files,
                                write_named_parts, write_rolling_text, write_sequence_files)
 from ferry.sinks.database import write_batches
 
@@ -19,6 +22,41 @@ def test_rolling_by_size(spark, tmp_path):
     assert sizes == [8, 12]
 
 
+def test_rolling_over_several_chunks_of_one_hour(spark, tmp_path):
+    # Lines of 10 bytes, newline included, in four chunks of offsets of two partitions.
+    rows = [("b", p, c * CHUNK_OFFSETS + i, f"{p}-{c}-{i:05d}") for p in (0, 1) for c in (0, 3) for i in range(50)]
+    df = spark.createDataFrame(rows, "bucket string, src_partition int, src_offset bigint, text string")
+    out = str(tmp_path / "roll")
+    write_rolling_text(df, 0, out, limit=333)
+    files = {}
+    for r in read_rolled_lines(spark, out).collect():
+        files.setdefault(r.file_name, []).append(r.line)
+    assert sorted(map(len, files.values())) == [33, 33, 33, 33, 34, 34]
+    ordered = [line for name in sorted(files, key=lambda n: int(n.split("-")[1])) for line in files[name]]
+    assert ordered == [r[3] for r in rows]
+
+
+def test_a_stop_between_renames_is_finished_by_a_replay(spark, tmp_path, monkeypatch):
+    df = spark.createDataFrame([(f"h{i % 5}", f"u{i}") for i in range(50)], "bucket string, user string")
+    out, rename, done = str(tmp_path / "named"), fs.rename, []
+
+    def stop_after_two(session, src, dst):
+        if len(done) == 2:
+            raise OSError("stopped")
+        done.append(dst)
+        return rename(session, src, dst)
+
+    monkeypatch.setattr("ferry.sinks.files._RENAMES", 1)
+    monkeypatch.setattr(fs, "rename", stop_after_two)
+    with pytest.raises(OSError):
+        write_named_parts(df, 0, out, "prefix", ".ext")
+    monkeypatch.setattr(fs, "rename", rename)
+    assert published_files(spark, out) == []
+    write_named_parts(df, 0, out, "prefix", ".ext")
+    assert sorted(r.user for r in spark.read.parquet(out).collect()) == sorted(f"u{i}" for i in range(50))
+    assert all(re.fullmatch(r"prefix-\d+-\d+\.ext", f.rsplit("/", 1)[-1]) for f in published_files(spark, out))
+
+
 def test_named_parts_published_once(spark, tmp_path):
     df = spark.createDataFrame([("2026030100", "u1"), ("2026030100", "u2"), ("2026030101", "u3")],
                                "bucket string, user string")

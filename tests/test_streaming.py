@@ -2,6 +2,7 @@ import datetime as dt
 
 
 from ferry.plans import streams
+from ferry.sinks.files import read_published
 from ferry.sources.envelope import ENVELOPE_SCHEMA
 from ferry.streaming import stateful
 
@@ -62,3 +63,32 @@ def test_json_relay_restart_relays_each_record_once(spark, tmp_path):
     assert got == [(0, "a"), (2, "2.0")]
     rejects = spark.read.parquet(*[e["data"] for e in streams.BatchLog(spark, f"{out}/rejects").entries()])
     assert [(r.src_offset, r.reason) for r in rejects.collect()] == [(1, "missing_k")]
+
+
+GROUPS = "group_id string, topic string, partition int, committed_offset bigint, committed_at timestamp"
+
+
+def _landed(spark, out):
+    return sorted(r.user for r in read_published(spark, out, "user string, bucket string").collect())
+
+
+def test_landing_reads_partitions_that_appear_later(spark, tmp_path):
+    src, out, ck = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ck")
+    groups = spark.createDataFrame([("tokens-parquet", "t", 0, 1, None)], GROUPS)
+    _env(spark, []).write.parquet(src)
+    for piece in ([], [_rec(0, 0, b"a"), _rec(0, 1, b"b")], [_rec(1, 5, b"c,d"), _rec(1, 6, None)]):
+        _env(spark, piece).write.mode("append").parquet(src)
+        streams.run_hourly_token_parquet(spark, src, out, ck, groups, bounded=True)
+    assert _landed(spark, out) == ["a", "b", "c", "d"]
+    starts = spark.createDataFrame([("t", 0, 0), ("t", 1, 5)], "topic string, partition int, start_offset bigint")
+    saved = {r.partition: r.next_offset for r in streams.saved_positions(spark, out, starts).collect()}
+    assert saved == {0: 2, 1: 7}  # a last record without a value counts as read
+
+
+def test_landing_starts_at_the_group_position_after_a_stop_while_starts_are_saved(spark, tmp_path):
+    src, out, ck = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ck")
+    groups = spark.createDataFrame([("tokens-parquet", "t", 0, 1, None)], GROUPS)
+    _env(spark, [_rec(0, 0, b"a"), _rec(0, 1, b"b")]).write.parquet(src)
+    (tmp_path / "ck" / "_starts-stopped").mkdir(parents=True)  # what a stop leaves behind
+    streams.run_hourly_token_parquet(spark, src, out, ck, groups, bounded=True)
+    assert _landed(spark, out) == ["b"]
