@@ -10,6 +10,7 @@ jobs run until stopped (trigger every 5 s, 50 s for the database job) unless
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import sys
 
 from ferry.session import build_session
@@ -53,6 +54,21 @@ def build_parser() -> argparse.ArgumentParser:
     p = sub.add_parser("json-relay", help="relay a JSON field as text to a string topic")
     _stream_args(p)
     p.add_argument("--field", default="k")
+    p.add_argument("--start", choices=["earliest", "latest", "timestamp", "group"], default="latest",
+                   help="where the first start begins; a restart goes on from its progress")
+    p.add_argument("--at", type=dt.datetime.fromisoformat, default=None, help="time of a timestamp start, with its offset from UTC")
+    p.add_argument("--group-offsets", default=None, help="Parquet table of committed group offsets, for a group start")
+    p.add_argument("--group", default="json-relay", help="consumer group id, for a group start")
+
+    p = sub.add_parser("broker-json-relay", help="the same relay between two topics of a message broker")
+    p.add_argument("--bootstrap-servers", required=True)
+    p.add_argument("--source-topic", required=True)
+    p.add_argument("--topic", required=True, help="rejected records go to <topic>-rejects")
+    p.add_argument("--checkpoint", required=True)
+    p.add_argument("--field", default="k")
+    p.add_argument("--start", choices=["earliest", "latest"], default="latest")
+    p.add_argument("--at", type=dt.datetime.fromisoformat, default=None, help="start at this time instead")
+    p.add_argument("--bounded", action="store_true")
 
     p = sub.add_parser("avro-replay", help="replay an Avro topic from given offsets")
     _stream_args(p, "avro-replay")
@@ -103,11 +119,21 @@ def main(argv: list[str] | None = None) -> int:
             wordcount.roster_rejects(spark, args.tables, args.folder).write.mode("append").parquet(args.rejects)
         return 0
 
+    if args.job == "broker-json-relay":
+        q = streams.run_broker_json_relay(
+            spark, args.bootstrap_servers, args.source_topic, args.topic, args.checkpoint, args.field,
+            None if args.at else args.start, int(args.at.timestamp() * 1000) if args.at else None, args.bounded)
+        if not args.bounded:
+            q.awaitTermination()
+        return 0
+
     common = dict(file_glob=args.glob, bounded=args.bounded)
-    groups = spark.read.parquet(args.group_offsets) if hasattr(args, "group_offsets") else None
+    groups = spark.read.parquet(args.group_offsets) if getattr(args, "group_offsets", None) else None
     if args.job == "json-relay":
         q = streams.run_json_field_relay(spark, args.source, args.out, args.checkpoint, field=args.field,
-                                         echo=args.echo, **common)
+                                         echo=args.echo, starts=streams.start_rule(
+                                             spark, args.source, args.glob, args.start, args.at, groups, args.group),
+                                         **common)
     elif args.job == "avro-replay":
         q = streams.run_avro_replay(spark, args.source, args.out, args.checkpoint, groups, offsets=_offsets(args.offsets),
                                     group_id=args.group, echo=args.echo, **common)

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ferry.operators.ordinal import global_ordinals
+
 CHANGE_SCHEMA = "seq bigint, op string, id int, ip string, size int, ts timestamp"
 DELETE = "d"
 CHANGE_OPS = ["c", "u", "d"]
@@ -48,6 +50,23 @@ def deleted_ids(events: DataFrame) -> DataFrame:
         F.col("_kept.ip").alias("last_ip"), F.col("_kept.size").alias("last_size"))
 
 
+def row_history(events: DataFrame) -> DataFrame:
+    """``(id, ip, size, from_seq, from_ts, to_seq, to_ts)``: every version of every row, begun by an event that is no
+    delete and ended by the id's next event of any kind.
+
+    Events are numbered in (id, seq) order over range partitions, and each is joined to the next number, so the events
+    of a busy id are spread over as many tasks as they need.
+    """
+    cols = ["id", "seq", "op", "ip", "size", "ts"]
+    numbered = global_ordinals(events.select(*cols), ["id", "seq"], deduplicate=True)
+    later = numbered.select((F.col("ordinal") - 1).alias("ordinal"), F.col("id").alias("_id"), F.col("seq").alias("_seq"),
+                            F.col("ts").alias("_ts"))
+    same = F.col("_id") == F.col("id")
+    return numbered.join(later, "ordinal", "left").filter(F.col("op") != DELETE).select(
+        "id", "ip", "size", F.col("seq").alias("from_seq"), F.col("ts").alias("from_ts"),
+        F.when(same, F.col("_seq")).alias("to_seq"), F.when(same, F.col("_ts")).alias("to_ts"))
+
+
 def upsert_changes(before: DataFrame, after: DataFrame, key: str = "ip") -> DataFrame:
     """Keyed changes that move a totals table from ``before`` to ``after``:
     ``insert`` for a new key, ``delete`` for a vanished one (with its earlier

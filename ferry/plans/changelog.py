@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ferry.functions.text import hour_bucket
-from ferry.operators.changelog import CHANGE_OPS, DELETE, current_rows, deleted_ids, ip_totals, upsert_changes
+from ferry.operators.changelog import CHANGE_OPS, DELETE, current_rows, deleted_ids, ip_totals, row_history, upsert_changes
 from ferry.sources.tables import table_path
 
 CUTOFF = dt.datetime(2026, 3, 5, 0, 0, tzinfo=dt.timezone.utc)
@@ -30,6 +30,11 @@ def cdc_rows_as_of(spark: SparkSession, tables: str, at: dt.datetime = CUTOFF) -
     return current_rows(before(read_changes(spark, tables), at))
 
 
+def cdc_row_history(spark: SparkSession, tables: str) -> DataFrame:
+    """Every version of every source row, with when it began and ended."""
+    return row_history(read_changes(spark, tables))
+
+
 def cdc_ip_totals(spark: SparkSession, tables: str) -> DataFrame:
     return ip_totals(current_rows(read_changes(spark, tables)))
 
@@ -85,6 +90,12 @@ SELECT id, ip, size, seq FROM (
 """
 CDC_CURRENT_ROWS_SQL = _CURRENT_SQL.format(where="")
 CDC_ROWS_AS_OF_SQL = _CURRENT_SQL.format(where="WHERE ts < TIMESTAMPTZ '2026-03-05 00:00:00+00'")
+CDC_ROW_HISTORY_SQL = """
+SELECT id, ip, size, seq AS from_seq, ts AS from_ts, to_seq, to_ts
+FROM (SELECT *, lead(seq) OVER w AS to_seq, lead(ts) OVER w AS to_ts FROM (SELECT DISTINCT * FROM binlog_events)
+      WINDOW w AS (PARTITION BY id ORDER BY seq))
+WHERE op <> 'd'
+"""
 CDC_IP_TOTALS_SQL = f"""
 SELECT ip, count(*)::BIGINT AS row_count, sum(size)::BIGINT AS size_sum
 FROM ({CDC_CURRENT_ROWS_SQL}) GROUP BY ip

@@ -69,12 +69,6 @@ def csv_record_decode(spark: SparkSession, tables: str) -> DataFrame:
         "src_partition", "src_offset", "user_id", "item_id", "malformed")
 
 
-def csv_topic_sql_batch(spark: SparkSession, tables: str, on_malformed: str = REJECT) -> DataFrame:
-    """``SELECT *`` over the table read from the earliest offset, as a batch."""
-    register_csv_table(spark, _records(spark, tables), TABLE_NAME, on_malformed)
-    return spark.sql(f"SELECT src_partition, src_offset, user_id, item_id FROM {TABLE_NAME}")
-
-
 ITEM_POPULARITY_SQL = f"""
 SELECT item_id, count(*) AS records, count(DISTINCT user_id) AS users
 FROM {TABLE_NAME}

@@ -9,6 +9,7 @@ from ferry.plans import changelog, topics
 REFERENCE_SQL: dict[str, str] = {
     "cdc_current_rows": changelog.CDC_CURRENT_ROWS_SQL,
     "cdc_rows_as_of": changelog.CDC_ROWS_AS_OF_SQL,
+    "cdc_row_history": changelog.CDC_ROW_HISTORY_SQL,
     "cdc_ip_totals": changelog.CDC_IP_TOTALS_SQL,
     "cdc_ip_upserts": changelog.CDC_IP_UPSERTS_SQL,
     "cdc_op_counts_hourly": changelog.CDC_OP_COUNTS_HOURLY_SQL,

@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from ferry import fs
 from ferry.functions.avro import USER_SCHEMA
 from ferry.plans import streams
+from ferry.plans.csv_topic import TABLE_NAME
 from ferry.plans.topics import topic as read_table_topic
+from ferry.plans.wordcount import roster_batch_table
 from ferry.sinks.batchlog import BatchLog
 from ferry.sinks.files import published_files, read_published, read_rolled_lines, read_sequence_files
 from ferry.sources.positions import EARLIEST, group_starts
@@ -46,6 +48,14 @@ def avro_offset_replay(spark: SparkSession, tables: str) -> DataFrame:
     return streams.read_replayed(spark, f"{root}/out", USER_SCHEMA)
 
 
+def avro_replay_rejects(spark: SparkSession, tables: str) -> DataFrame:
+    """Records in the replayed range that are no single user datum, with the reason."""
+    root = work_dir(spark, "avro-replay")
+    streams.run_avro_replay(spark, tables, f"{root}/out", f"{root}/checkpoint", _groups(spark, tables),
+                            _glob("avro_topic"), bounded=True)
+    return streams.read_rejects(spark, f"{root}/out")
+
+
 def _hourly_token_run(spark: SparkSession, tables: str) -> str:
     root = work_dir(spark, "hourly-token-parquet")
     streams.run_hourly_token_parquet(spark, tables, f"{root}/out", f"{root}/checkpoint", _groups(spark, tables),
@@ -87,12 +97,16 @@ def rolling_text_archive(spark: SparkSession, tables: str) -> DataFrame:
 
 def rolling_file_sizes(spark: SparkSession, tables: str) -> DataFrame:
     """Each rolled file of the archive with its line count and byte size."""
-    root = _archive_run(spark, tables)
-    lines = read_rolled_lines(spark, f"{root}/out")
+    return rolled_file_sizes(spark, f"{_archive_run(spark, tables)}/out")
+
+
+def rolled_file_sizes(spark: SparkSession, out: str) -> DataFrame:
+    """``(bucket, file_name, lines, bytes)`` of an archive's published files."""
+    lines = read_rolled_lines(spark, out)
     counted = lines.groupBy("bucket", "file_name").agg(F.count(F.lit(1)).alias("lines"))
-    published = {"/".join(p.rsplit("/", 2)[-2:]) for p in published_files(spark, f"{root}/out")}
+    published = {"/".join(p.rsplit("/", 2)[-2:]) for p in published_files(spark, out)}
     sizes = [(f["path"].rsplit("/", 2)[-2].split("=", 1)[-1], f["name"], f["size"])
-             for f in fs.list_files(spark, f"{root}/out", recursive=True)
+             for f in fs.list_files(spark, out, recursive=True)
              if "/".join(f["path"].rsplit("/", 2)[-2:]) in published]
     bytes_df = spark.createDataFrame(sizes, "bucket string, file_name string, bytes bigint")
     return counted.join(bytes_df, ["bucket", "file_name"]).select("bucket", "file_name", "lines", "bytes")
@@ -122,6 +136,22 @@ def csv_topic_sql(spark: SparkSession, tables: str) -> DataFrame:
         "src_partition int, src_offset bigint, user_id bigint, item_id bigint")
 
 
+ORDERS_WITH_NAMES_SQL = f"""
+SELECT o.src_partition, o.src_offset, o.user_id, o.item_id, p.name
+FROM {TABLE_NAME} o LEFT JOIN people p ON o.user_id = p.id
+"""
+
+
+def csv_orders_with_names(spark: SparkSession, tables: str) -> DataFrame:
+    """Each order of the CSV topic, read as a stream, with the names that the roster has for its user."""
+    root = work_dir(spark, "csv-orders-with-names")
+    roster_batch_table(spark, tables, view_name="people")
+    streams.run_csv_topic_sql(spark, tables, f"{root}/out", f"{root}/checkpoint", _glob("csv_topic"),
+                              query=ORDERS_WITH_NAMES_SQL, on_malformed="reject", bounded=True)
+    return BatchLog(spark, f"{root}/out/result").read(
+        "src_partition int, src_offset bigint, user_id bigint, item_id bigint, name string")
+
+
 def parquet_stream_landing(spark: SparkSession, tables: str) -> DataFrame:
     root = work_dir(spark, "parquet-landing")
     streams.run_parquet_landing(spark, tables, f"{root}/out", f"{root}/checkpoint", _glob("string_topic"),

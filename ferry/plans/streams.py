@@ -10,6 +10,7 @@ that is also its progress-save interval.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from collections.abc import Callable
 
@@ -27,9 +28,11 @@ from ferry.sinks.batchlog import BatchLog, drain
 from ferry.sinks.console import print_rows
 from ferry.sinks.database import KeyedTableSink, write_jdbc_batch
 from ferry.sinks.files import write_named_parts, write_rolling_text, write_sequence_files
-from ferry.sinks.topic import to_topic_records
-from ferry.sources.envelope import ENVELOPE_SCHEMA, distinct_records, read_topic, read_topic_stream
-from ferry.sources.positions import EARLIEST, LATEST, group_starts, read_from, specific_starts
+from ferry.sinks.topic import kafka_writer, to_topic_records
+from ferry.sources.envelope import (ENVELOPE_SCHEMA, distinct_records, kafka_reader_options, read_topic,
+                                    read_topic_stream)
+from ferry.sources.positions import (EARLIEST, LATEST, group_starts, latest_starts, offsets_for_timestamp,
+                                     read_from, specific_starts)
 from ferry.streaming.runner import CHECKPOINT_INTERVAL, DATABASE_CHECKPOINT_INTERVAL, start
 
 TOPIC_RECORDS_SCHEMA = "key binary, value binary, topic string, partition int, offset bigint, " \
@@ -74,6 +77,29 @@ def group_start_rule(spark: SparkSession, source: str, file_glob: str | None, gr
     return lambda: group_starts(source_snapshot(spark, source, file_glob), group_offsets, group_id, policy)
 
 
+def start_rule(spark: SparkSession, source: str, file_glob: str | None = None, start: str = LATEST,
+               at: dt.datetime | None = None, group_offsets: DataFrame | None = None,
+               group_id: str | None = None) -> Callable[[], DataFrame | None]:
+    """How a job's first start finds its position: ``earliest``, ``latest``, ``timestamp`` (the first record stamped at
+    or after ``at``, else latest) or ``group`` (a consumer group's commit, else earliest)."""
+    def compute() -> DataFrame | None:
+        if start == EARLIEST:
+            return None
+        records = source_snapshot(spark, source, file_glob)
+        if start == "group":
+            return group_starts(records, group_offsets, group_id, EARLIEST)
+        ends = latest_starts(records)
+        if start == LATEST:
+            return ends
+        found = offsets_for_timestamp(records, at).withColumnRenamed("start_offset", "found")
+        return ends.join(found, ["topic", "partition"]).select(
+            "topic", "partition", F.coalesce("found", "start_offset").alias("start_offset"))
+
+    if start not in (EARLIEST, LATEST, "timestamp", "group"):
+        raise ValueError(f"unknown start position {start!r}")
+    return compute
+
+
 def started(stream: DataFrame, starts: DataFrame | None) -> DataFrame:
     """Distinct records at or after their partition's start.
 
@@ -93,12 +119,15 @@ def _positions(batch: DataFrame) -> dict:
 
 def run_json_field_relay(spark: SparkSession, source: str, out: str, checkpoint: str, file_glob: str | None = None,
                          field: str = "k", topic: str = "relayed-k", bounded: bool = False, echo: bool = False,
-                         starts: DataFrame | None = None, max_files_per_trigger: int | None = None):
+                         starts: Callable[[], DataFrame | None] | None = None, max_files_per_trigger: int | None = None,
+                         after_commit=None):
     """Relay the text of JSON field ``field`` of each record to a string topic,
     keeping record timestamps; rejected records go to ``<out>/rejects`` with
-    partition, offset and reason."""
+    partition, offset and reason.  ``starts`` is a ``start_rule``; without one
+    the relay reads from the earliest record."""
+    first = saved_starts(spark, checkpoint, starts) if starts else None
     accept_repeated_members(spark)
-    recs = started(source_stream(spark, source, file_glob, max_files_per_trigger), starts)
+    recs = started(source_stream(spark, source, file_glob, max_files_per_trigger), first)
     text = F.col("value").cast("string")
     shaped = recs.select("partition", "offset", "timestamp", member_as_text(text, field).alias("k_text"),
                          classify_member(text, field).alias("_class"))
@@ -118,10 +147,40 @@ def run_json_field_relay(spark: SparkSession, source: str, out: str, checkpoint:
         reject_log.write(rejected, batch_id)
         topic_log.write(to_topic_records(good, topic, F.encode("k_text", "UTF-8")), batch_id)
         batch.unpersist()
+        if after_commit:
+            after_commit(batch_id)
 
     return start(shaped.writeStream.foreachBatch(relay), checkpoint, bounded, CHECKPOINT_INTERVAL, None)
 
 
+def relayed_field(records: DataFrame, field: str, topic: str) -> DataFrame:
+    """Envelope rows of a field relay: the field's text for ``topic``, and for ``<topic>-rejects`` the reason why a
+    record has none."""
+    text = F.col("value").cast("string")
+    shaped = records.select("partition", "offset", "timestamp", member_as_text(text, field).alias("_text"),
+                            classify_member(text, field).alias("_class"))
+    target = F.when(F.col("_text").isNull(), f"{topic}-rejects").otherwise(topic)
+    reason = F.when(F.col("_class") == "missing", f"missing_{field}").otherwise(F.col("_class"))
+    return to_topic_records(shaped, target, F.encode(F.coalesce("_text", reason), "UTF-8"))
+
+
+def run_broker_json_relay(spark: SparkSession, bootstrap_servers: str, source_topic: str, topic: str, checkpoint: str,
+                          field: str = "k", starting_offsets: str | dict | None = LATEST,
+                          starting_timestamp_ms: int | None = None, bounded: bool = False):
+    """The field relay between two topics of a message broker, through Spark's Kafka source and sink (at least once).
+
+    The source keeps its positions in the checkpoint; ``starting_offsets`` counts at first start only."""
+    accept_repeated_members(spark)
+    options = kafka_reader_options(bootstrap_servers, source_topic, starting_offsets, starting_timestamp_ms)
+    records = spark.readStream.format("kafka").options(**options).load()
+    return start(kafka_writer(relayed_field(records, field, topic), bootstrap_servers), checkpoint, bounded)
+
+
+def read_rejects(spark: SparkSession, out: str) -> DataFrame:
+    """Records that a relay or replay could not pass on, with position and reason."""
+    return BatchLog(spark, f"{out}/rejects").read("src_partition int, src_offset bigint, reason string")
+
+
 def read_relayed(spark: SparkSession, out: str) -> DataFrame:
     """Relayed records read back: src_partition, src_offset, timestamp, value text."""
     t = BatchLog(spark, f"{out}/topic").read(TOPIC_RECORDS_SCHEMA)

@@ -36,8 +36,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this must be a shared file system that every executor can
-    reach.  Only when the session names none (a local run or a test) is a
-    fresh local folder created and used.
+    reach, so a session that names none is an error there.  Only a run in one
+    process, on a ``local`` master, falls back to a fresh local folder.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
@@ -45,6 +45,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return root
     root = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if sc.master != "local" and not sc.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="ferry-checkpoints-")
     sc.setCheckpointDir(root)
     return sc.getCheckpointDir() or root

@@ -1,39 +1,13 @@
-"""Change-log sources: a table's snapshot read over JDBC and change events
-carried as JSON text, both turned into ``(seq, op, id, ip, size, ts)`` rows.
-
-The snapshot gives one ``r`` event per existing row, numbered below every
-change so later changes win; change events come from any topic or file as
-JSON objects with the same fields.
-"""
+"""Change events carried as JSON text, from any topic or file, turned into
+``(seq, op, id, ip, size, ts)`` rows."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ferry.operators.changelog import CHANGE_SCHEMA
 
-SNAPSHOT = "r"
-
-
-def read_jdbc_snapshot(spark: SparkSession, url: str, table: str, properties: dict | None = None,
-                       key: str = "id", num_partitions: int | None = None, bounds: tuple[int, int] | None = None,
-                       seq_base: int = -(1 << 62)) -> DataFrame:
-    """One snapshot event per row of ``table``, read in parallel ranges of
-    ``key`` when ``bounds`` are given.  Snapshot events get sequence numbers
-    below ``seq_base + 2**62`` so every later change outranks them."""
-    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
-    for k, v in (properties or {}).items():
-        reader = reader.option(k, v)
-    if bounds and num_partitions:
-        reader = (reader.option("partitionColumn", key).option("lowerBound", str(bounds[0]))
-                  .option("upperBound", str(bounds[1])).option("numPartitions", str(num_partitions)))
-    rows = reader.load()
-    return rows.select(
-        (F.lit(seq_base) + F.col(key).cast("bigint")).alias("seq"), F.lit(SNAPSHOT).alias("op"),
-        F.col(key).cast("int").alias("id"), F.col("ip").cast("string").alias("ip"),
-        F.col("size").cast("int").alias("size"), F.current_timestamp().alias("ts"))
-
 
 def changes_from_json(text: Column) -> Column:
     """Struct of a change event from JSON text ``{"seq":..,"op":..,"id":..,
@@ -41,8 +15,18 @@ def changes_from_json(text: Column) -> Column:
     return F.from_json(text, CHANGE_SCHEMA, {"mode": "PERMISSIVE"})
 
 
+def _readable() -> Column:
+    return F.col("e.seq").isNotNull() & F.col("e.op").isNotNull() & F.col("e.id").isNotNull()
+
+
 def change_events(df: DataFrame, text_col: str = "value") -> DataFrame:
-    """Change events parsed from a JSON column (batch or stream); rows that do
-    not parse, or lack seq, op or id, are dropped."""
-    parsed = df.select(changes_from_json(F.col(text_col).cast("string")).alias("e")).select("e.*")
-    return parsed.filter(F.col("seq").isNotNull() & F.col("op").isNotNull() & F.col("id").isNotNull())
+    """Change events parsed from a JSON column (batch or stream).  Texts that
+    do not parse, or lack seq, op or id, are in ``unreadable_events``."""
+    parsed = df.select(changes_from_json(F.col(text_col).cast("string")).alias("e"))
+    return parsed.filter(_readable()).select("e.*")
+
+
+def unreadable_events(df: DataFrame, text_col: str = "value") -> DataFrame:
+    """The rows of ``df`` that give no change event, to be reported beside them."""
+    parsed = df.select("*", changes_from_json(F.col(text_col).cast("string")).alias("e"))
+    return parsed.filter(~F.coalesce(_readable(), F.lit(False))).drop("e")
