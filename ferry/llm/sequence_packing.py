@@ -36,7 +36,7 @@ SEQUENCE_TOKENS = 4096
 END_OF_TEXT = 1
 WORD_TOKENIZER = "word_bpe_49k.json"
 CHUNK_PIECES = 100_000
-_CACHED_WORDS, _CACHED_CHARS = 400_000, 48
+_CACHED_WORDS, _CACHED_CHARS = 1_000_000, 48
 _MARKS = string.punctuation.replace("'", "")
 _SPACE = re.compile("[ \n\t]+")
 
@@ -69,13 +69,14 @@ class WordEncoder:
         return [found[word] for word in words]
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        split = [_SPACE.split(text) for text in texts]
+        # The tokenizer lower-cases every character by itself; str.lower does so but for the Greek capital sigma.
+        split = [_SPACE.split(text if "\u03a3" in text else text.lower()) for text in texts]
         if len(self.known) > _CACHED_WORDS:
             self.known = {"": b""}
         new = list({word for words in split for word in words}.difference(self.known))
-        # Letters and the marks after them are separate tokens, and case doesn't matter: "Word," is "word" and ",".
-        parts = {word: (core.lower(), word[len(core):]) for word in new
-                 if (core := word.rstrip(_MARKS)).isalpha() and "\u03a3" not in core}
+        # Letters and the marks after them are separate tokens: "word," is "word" and ",".
+        parts = {word: (core, word[len(core):]) for word in new
+                 if (core := word.rstrip(_MARKS)) != word and core.isalpha()}
         whole = list({x for word in new for x in parts.get(word, (word,))}.difference(self.known))
         self.known.update(zip(whole, self._encode(whole)))
         self.known.update((word, self.known[core] + self.known[marks]) for word, (core, marks) in parts.items())
