@@ -26,6 +26,8 @@ from ferry.sources.tables import read_table
 
 REPEATED_BYTES = 50
 _PART = 16  # bytes of the strings whose hashes give a window's key
+BUSY_KEY = 20_000  # different runs of one key that are compared in one task
+_JUDGED = "key bigint, id bigint, start int, windows int, repeated boolean"
 _SHARD, _MERGED = 1 << 16, 1 << 18
 _RNG = np.random.default_rng(50)
 _BYTE = _RNG.integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -228,11 +230,30 @@ def _cut(whole_characters: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterato
     return cut
 
 
+def _pieces(known: DataFrame, runs: DataFrame) -> DataFrame:
+    """(key, id, start, piece): the text of each run."""
+    own = runs.groupBy("id").agg(F.collect_list(F.struct("key", "start", "windows")).alias("runs"))
+    pieces = known.join(own, "id").select("id", "text", F.explode("runs").alias("run"))
+    return pieces.select("run.key", "id", "run.start", F.substring(
+        "text", F.col("run.start") + 1, F.col("run.windows") + REPEATED_BYTES - 1).alias("piece"))
+
+
+def _windows(pieces: DataFrame) -> DataFrame:
+    """Every window of the pieces as a run of its own, with its hash as the key."""
+    each = pieces.select("id", "start", "piece", F.explode(F.sequence(
+        F.lit(0), F.length("piece") - REPEATED_BYTES)).alias("i"))
+    window = F.substring("piece", F.col("i") + 1, F.lit(REPEATED_BYTES))
+    return each.select(F.xxhash64(window).alias("key"), F.xxhash64(F.lit(1), window).alias("text"), "id",
+                       (F.col("start") + F.col("i")).alias("start"), F.lit(1).alias("windows"))
+
+
 def remove_repeated_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                         whole_characters: bool = False) -> DataFrame:
+                         whole_characters: bool = False, busy_key: int = BUSY_KEY) -> DataFrame:
     """(id, kept, removed), one row per row of ``docs``: the UTF-8 bytes that stay, and the (start, end) spans that go.
 
-    With ``whole_characters``, a character of several bytes stays unless all of it is repeated, so ``kept`` is a text.
+    A key with more than ``busy_key`` different runs (a passage that very many documents quote) would be too much for one
+    task.  Its windows are told apart one by one, by their hashes, which spreads them and gives the same result.  With
+    ``whole_characters``, a character of several bytes stays unless all of it is repeated, so ``kept`` is a text.
     A null text counts as empty and has nothing to remove.  Rows with equal ids don't remove each other's text, and a row
     without an id keeps all of its own and removes nothing elsewhere.  Other columns are not read.
     """
@@ -240,16 +261,21 @@ def remove_repeated_text(docs: DataFrame, id_col: str = "doc_id", text_col: str
     known = rows.where("id is not null")
     runs = known.mapInArrow(_find_runs, "key bigint, text bigint, id bigint, start int, windows int")
     runs = runs.repartition("key").sortWithinPartitions("key", "text", "id")
-    runs = stored(runs.mapInArrow(_judge_runs, "key bigint, id bigint, start int, windows int, repeated boolean"), "runs")
+    runs = stored(runs.mapInArrow(_judge_runs, _JUDGED), "runs")
 
-    open_runs = runs.where("not repeated").groupBy("id").agg(F.collect_list(F.struct("key", "start", "windows")).alias("runs"))
-    pieces = known.join(open_runs, "id").select("id", "text", F.explode("runs").alias("run"))
-    pieces = pieces.select("run.key", "id", "run.start", F.substring(
-        "text", F.col("run.start") + 1, F.col("run.windows") + REPEATED_BYTES - 1).alias("piece"))
+    open_runs = runs.where("not repeated")
+    busy = open_runs.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > busy_key).select("key")
+    busy = stored(busy, "busy-keys")
+    split = not busy.isEmpty()
+    pieces = _pieces(known, open_runs.join(busy, "key", "left_anti") if split else open_runs)
     pieces = pieces.repartition("key").sortWithinPartitions("key")
     compared = stored(pieces.mapInArrow(_compare_runs, "id bigint, start int, windows int"), "compared")
 
     gone = runs.where("repeated").select("id", "start", "windows").unionByName(compared)
+    if split:
+        windows = _windows(_pieces(known, open_runs.join(busy, "key", "left_semi")))
+        windows = windows.repartition("key").sortWithinPartitions("key", "text", "id").mapInArrow(_judge_runs, _JUDGED)
+        gone = gone.unionByName(stored(windows.where("repeated").select("id", "start", "windows"), "windows"))
     gone = gone.groupBy("id").agg(F.collect_list(F.struct("start", "windows")).alias("runs"))
     cut = rows.join(gone, "id", "left").select("id", "text", "runs")
     cut = cut.mapInArrow(_cut(whole_characters), "id bigint, kept binary, removed array<struct<start:bigint,end:bigint>>")
