@@ -110,8 +110,9 @@ def least_matches(threshold: float = SIMILARITY, tolerance: float = TOLERANCE) -
     return least
 
 
-def linked_pairs(texts: list[str], side: np.ndarray, threshold: float = SIMILARITY) -> Iterator[tuple[int, np.ndarray]]:
-    """For each text, the later ones that it is linked to; with two sides, only those of the other side."""
+def linked_pairs(texts: list[str], side: np.ndarray | None = None,
+                 threshold: float = SIMILARITY) -> Iterator[tuple[int, np.ndarray]]:
+    """For each text, the later ones that it is linked to; if sides are given, only those of another side."""
     shingles, counts = shingle_hashes(texts)
     signatures = np.zeros((len(texts), len(_HASHES)), np.uint32)
     signatures[counts > 0] = minhashes(shingles, counts)
@@ -121,10 +122,11 @@ def linked_pairs(texts: list[str], side: np.ndarray, threshold: float = SIMILARI
     sizes = np.array([len(x) for x in sets])
     has = np.zeros(int(shingles.max()) + 1 if len(shingles) else 1, np.int32)
     keep = least_matches(threshold)
-    crossing = len(np.unique(side)) > 1
     for i in np.flatnonzero(counts > 0).tolist():
         later = np.arange(i + 1, len(texts))
-        later = later[(counts[i + 1:] > 0) & ((side[i + 1:] != side[i]) | (not crossing))]
+        later = later[counts[later] > 0]
+        if side is not None:
+            later = later[side[later] != side[i]]
         matches = np.zeros(len(later), np.int64)
         for n, least in keep.items():
             matches += (signatures[later, n - STEP:n] == signatures[i, n - STEP:n]).sum(1)
@@ -157,7 +159,7 @@ def connected(members: DataFrame) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                    threshold: float = SIMILARITY) -> DataFrame:
+                    threshold: float = SIMILARITY, block_texts: int = BLOCK_TEXTS) -> DataFrame:
     """(id, class_id, copy_of, n_copies, n_links), one row per id of ``docs``.
 
     ``class_id`` is the smallest id among all documents connected by links or equal texts, ``copy_of`` the smallest id
@@ -191,16 +193,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     groups = connected(buckets.join(shared, "key"))
 
     sizes = groups.join(first.select("id", "chars"), "id").groupBy("component").agg(
-        F.greatest(F.ceil(F.count(F.lit(1)) / BLOCK_TEXTS), F.ceil(F.sum("chars") / BLOCK_CHARS)).cast("int").alias("blocks"))
-    placed = groups.join(sizes, "component").withColumn("own", F.pmod(F.xxhash64("id"), F.greatest("blocks", F.lit(1))).cast("int"))
-    other = F.explode(F.sequence(F.lit(0), F.greatest("blocks", F.lit(1)) - 1))
+        F.greatest(F.ceil(F.count(F.lit(1)) / block_texts), F.ceil(F.sum("chars") / BLOCK_CHARS)).cast("int").alias("blocks"))
+    placed = groups.join(sizes, "component").withColumn("own", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     placed = placed.withColumn("other", other).select(
         "id", "own", "component", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values(["id", "text"]).drop_duplicates("id", ignore_index=True)
         n_links, root = np.zeros(len(group), np.int64), np.arange(len(group))
-        for i, later in linked_pairs(group["text"].tolist(), group["own"].to_numpy(), threshold):
+        side = None if group["i"][0] == group["j"][0] else group["own"].to_numpy()  # two blocks, or one with itself
+        for i, later in linked_pairs(group["text"].tolist(), side, threshold):
             n_links[i] += len(later)
             n_links[later] += 1
             roots = np.unique(root[np.append(later, i)])
