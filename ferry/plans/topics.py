@@ -32,6 +32,7 @@ GROUP_RESET_POLICY = {"tokens-db": LATEST}
 # Cut-off time used by the timestamp start and the as-of queries.
 CUTOFF = dt.datetime(2026, 3, 5, 0, 0, tzinfo=dt.timezone.utc)
 WINDOW_SIZE = 100
+LAG_CHUNK = 1 << 16  # offsets whose records are counted together
 HEAVY_HITTER_SHARE = 0.005
 
 
@@ -165,15 +166,17 @@ def hourly_bucket_assign(spark: SparkSession, tables: str, out: str | None = Non
     """Write each record into one folder per hour for both folder patterns and
     report records per folder, reading folder names back as text."""
     out = out or work_dir(spark, "hourly-buckets")
-    recs = distinct_records(topic(spark, tables), ["timestamp"]).select("partition", "offset", "timestamp")
+    recs = distinct_records(topic(spark, tables), ["timestamp"]).select("partition", "offset", "timestamp").persist()
     parts = []
     for label, pattern in (("parquet", PARQUET_BUCKET_PATTERN), ("text", TEXT_BUCKET_PATTERN)):
         path = f"{out}/{label}"
-        (recs.select("partition", "offset", hour_bucket("timestamp", pattern).alias("bucket"))
+        # Rebalancing brings an hour's rows together, and splits an hour that is too large for one task.
+        (recs.select("partition", "offset", hour_bucket("timestamp", pattern).alias("bucket")).hint("rebalance", "bucket")
          .write.mode("errorifexists").partitionBy("bucket").parquet(path))
         back = spark.read.schema("partition int, offset bigint, bucket string").parquet(path)
         parts.append(back.groupBy("bucket").agg(F.count(F.lit(1)).alias("records"))
                      .select(F.lit(pattern).alias("pattern"), "bucket", "records"))
+    recs.unpersist()
     return parts[0].unionByName(parts[1])
 
 
@@ -222,23 +225,25 @@ def resolved_start_offsets(spark: SparkSession, tables: str) -> DataFrame:
                                 GROUP_RESET_POLICY, EARLIEST)
 
 
-def consumer_lag(spark: SparkSession, tables: str) -> DataFrame:
+def consumer_lag(spark: SparkSession, tables: str, chunk: int = LAG_CHUNK) -> DataFrame:
     """Records each group has left to read per partition.
 
-    Distinct records are first counted per (topic, partition, start) run of
-    offsets: the group starts are joined on (topic, partition), a table of one
-    row per group and partition.
+    Records are counted once per chunk of offsets, whatever the number of groups.  A group's lag is the sum of the
+    chunks after its start, and only in the chunk that holds the start are single records compared with it.
     """
-    recs = distinct_records(all_topics(spark, tables), [])
-    # Ranges come from the same de-duplicated records, so both uses share one scan and shuffle.
-    starts = resolve_group_starts(recs, spark.read.parquet(table_path(tables, "group_offsets")),
+    recs = distinct_records(all_topics(spark, tables), []).withColumn("chunk", F.floor(F.col("offset") / chunk))
+    starts = resolve_group_starts(all_topics(spark, tables), spark.read.parquet(table_path(tables, "group_offsets")),
                                   GROUP_RESET_POLICY, EARLIEST)
-    behind = (recs.join(starts.select("group_id", "topic", "partition", "start_offset"), ["topic", "partition"])
-              .filter(F.col("offset") >= F.col("start_offset"))
-              .groupBy("group_id", "topic", "partition").agg(F.count(F.lit(1)).alias("_lag")))
-    return (starts.join(behind, ["group_id", "topic", "partition"], "left")
-            .select("group_id", "topic", "partition", "start_offset",
-                    F.coalesce("_lag", F.lit(0)).cast("bigint").alias("lag")))
+    starts = starts.select("group_id", "topic", "partition", "start_offset").withColumn(
+        "chunk", F.floor(F.col("start_offset") / chunk))
+    key = ["group_id", "topic", "partition"]
+    chunks = recs.groupBy("topic", "partition", "chunk").agg(F.count(F.lit(1)).alias("n"))
+    later = chunks.join(starts.withColumnRenamed("chunk", "first"), ["topic", "partition"]).filter(F.col("chunk") > F.col("first"))
+    # One start per group and partition, so a copy on every executor is small.
+    same = recs.join(F.broadcast(starts), ["topic", "partition", "chunk"]).filter(F.col("offset") >= F.col("start_offset"))
+    left = later.select(*key, "n").unionByName(same.select(*key, F.lit(1).cast("bigint").alias("n")))
+    left = left.groupBy(*key).agg(F.sum("n").alias("lag"))
+    return starts.join(left, key, "left").select(*key, "start_offset", F.coalesce("lag", F.lit(0)).cast("bigint").alias("lag"))
 
 
 # ---------------------------------------------------------------- statistics
