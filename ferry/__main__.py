@@ -82,6 +82,8 @@ def build_parser() -> argparse.ArgumentParser:
         _stream_args(p, group)
         p.add_argument("--prefix", default="prefix")
         p.add_argument("--suffix", default="")
+        if name == "hourly-parquet":
+            p.add_argument("--pattern", default="yyyyMMddHH", help="folder name made from the record time")
         if name == "topic-to-database":
             p.add_argument("--jdbc-url", default=None)
             p.add_argument("--jdbc-table", default=None)
@@ -140,7 +142,7 @@ def main(argv: list[str] | None = None) -> int:
     elif args.job == "hourly-parquet":
         q = streams.run_hourly_token_parquet(spark, args.source, args.out, args.checkpoint, groups, group_id=args.group,
                                              prefix=args.prefix, suffix=args.suffix or ".ext", echo=args.echo,
-                                             **common)
+                                             pattern=args.pattern, **common)
     elif args.job == "rolling-archive":
         q = streams.run_rolling_text_archive(spark, args.source, args.out, args.checkpoint, groups,
                                              group_id=args.group, prefix=args.prefix, suffix=args.suffix or ".txt",

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 # the default hourly folders of the rolling text sink.
 PARQUET_BUCKET_PATTERN = "yyyyMMddHH"
 TEXT_BUCKET_PATTERN = "yyyy-MM-dd--HH"
+MINUTE_BUCKET_PATTERN = "yyyy-MM-dd-HH-mm"
 
 
 def _col(c) -> Column:

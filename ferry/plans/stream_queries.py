@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 
 from ferry import fs
 from ferry.functions.avro import USER_SCHEMA
+from ferry.functions.text import MINUTE_BUCKET_PATTERN
 from ferry.plans import streams
 from ferry.plans.csv_topic import TABLE_NAME
 from ferry.plans.topics import topic as read_table_topic
 from ferry.plans.wordcount import roster_batch_table
 from ferry.sinks.batchlog import BatchLog
+from ferry.sinks.compaction import merge_minutes, read_merged
 from ferry.sinks.files import published_files, read_published, read_rolled_lines, read_sequence_files
 from ferry.sources.positions import EARLIEST, group_starts
 from ferry.sources.tables import table_path
@@ -69,6 +71,15 @@ def hourly_token_parquet(spark: SparkSession, tables: str) -> DataFrame:
     return read_published(spark, f"{root}/out", "user string, bucket string").select("bucket", "user")
 
 
+def minute_landing_compaction(spark: SparkSession, tables: str) -> DataFrame:
+    """Token rows landed in a folder per minute and merged into hourly folders."""
+    root = work_dir(spark, "minute-landing")
+    streams.run_hourly_token_parquet(spark, tables, f"{root}/minutes", f"{root}/checkpoint", _groups(spark, tables),
+                                     _glob("string_topic"), bounded=True, pattern=MINUTE_BUCKET_PATTERN)
+    merge_minutes(spark, f"{root}/minutes", f"{root}/hours")
+    return read_merged(spark, f"{root}/hours")
+
+
 def named_part_files(spark: SparkSession, tables: str) -> DataFrame:
     """The published part files of the hourly landing with their row counts."""
     root = _hourly_token_run(spark, tables)

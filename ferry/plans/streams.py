@@ -238,10 +238,10 @@ def read_replayed(spark: SparkSession, out: str, schema_json: str = USER_SCHEMA)
 
 # ---------------------------------------------------------------- J4: hourly token Parquet
 
-def token_rows(recs: DataFrame) -> DataFrame:
+def token_rows(recs: DataFrame, pattern: str = PARQUET_BUCKET_PATTERN) -> DataFrame:
     """One ``(bucket, user)`` row per comma token of each non-null value."""
     texts = recs.filter(F.col("value").isNotNull()).select(
-        "partition", "offset", hour_bucket("timestamp", PARQUET_BUCKET_PATTERN).alias("bucket"),
+        "partition", "offset", hour_bucket("timestamp", pattern).alias("bucket"),
         utf8_text("value").alias("text"))
     return tokenize(texts, "text", ",", keep=["partition", "offset", "bucket"], token_col="user")
 
@@ -250,9 +250,11 @@ def run_hourly_token_parquet(spark: SparkSession, source: str, out: str, checkpo
                              file_glob: str | None = None, group_id: str = "tokens-parquet",
                              prefix: str = "prefix", suffix: str = ".ext", bounded: bool = False,
                              echo: bool = False, starts: DataFrame | None = None,
-                             max_files_per_trigger: int | None = None, after_commit=None):
-    """Split values into user rows and land them as Parquet in hourly folders,
-    with named part files published at each completed batch."""
+                             max_files_per_trigger: int | None = None, after_commit=None,
+                             pattern: str = PARQUET_BUCKET_PATTERN):
+    """Split values into user rows and land them as Parquet in a folder per
+    hour (or what ``pattern`` makes of the record time), with named part files
+    published at each completed batch."""
     if starts is None:
         starts = saved_starts(spark, checkpoint, group_start_rule(spark, source, file_glob, group_offsets, group_id))
     recs = started(source_stream(spark, source, file_glob, max_files_per_trigger), starts)
@@ -264,7 +266,7 @@ def run_hourly_token_parquet(spark: SparkSession, source: str, out: str, checkpo
             drain(batch)
             return
         batch.persist()
-        rows = token_rows(batch)
+        rows = token_rows(batch, pattern)
         if echo:
             print_rows(rows.select("bucket", "user"))
         write_named_parts(rows, batch_id, out, prefix, suffix, source_cols=("partition", "offset"))

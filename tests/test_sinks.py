@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ferry import fs
 from ferry.sinks.batchlog import BatchLog
+from ferry.sinks.compaction import merge_minutes, read_merged
 from ferry.sinks.files import (CHUNK_OFFSETS, published_files, read_published, read_rolled_lines, read_sequence_files,
                                write_named_parts, write_rolling_text, write_sequence_files)
 from ferry.sinks.database import write_batches
@@ -93,3 +94,21 @@ def test_write_batches_of_101(spark):
     df = spark.createDataFrame([("t", 0, o) for o in range(250)], "topic string, partition int, offset bigint")
     got = write_batches(df).groupBy("batch_no").agg(F.count(F.lit(1)).alias("n")).orderBy("batch_no").collect()
     assert [(r.batch_no, r.n) for r in got] == [(1, 101), (2, 101), (3, 48)]
+
+
+def test_merge_is_repeated_after_a_stop_and_done_once(spark, tmp_path):
+    landed, out = str(tmp_path / "landed"), str(tmp_path / "merged")
+    rows = [(f"2026-03-02-{h:02d}-{m:02d}", f"u{h}{m}") for h in (1, 2) for m in (0, 7, 59)]
+    df = spark.createDataFrame(rows, "bucket string, user string")
+    write_named_parts(df.where("user < 'u2'"), 0, landed, "prefix", ".ext")
+
+    def stop():
+        raise OSError("stopped")
+
+    with pytest.raises(OSError):
+        merge_minutes(spark, landed, out, after_write=stop)
+    assert read_merged(spark, out).isEmpty()
+    assert merge_minutes(spark, landed, out) and not merge_minutes(spark, landed, out)
+    write_named_parts(df.where("user >= 'u2'"), 1, landed, "prefix", ".ext")
+    assert merge_minutes(spark, landed, out) and not merge_minutes(spark, landed, out)
+    assert sorted(map(tuple, read_merged(spark, out).collect())) == sorted((b.replace("-", "")[:10], b, u) for b, u in rows)
