@@ -17,12 +17,10 @@ from ferry.functions.avro import USER_SCHEMA
 from ferry.functions.text import MINUTE_BUCKET_PATTERN
 from ferry.plans import streams
 from ferry.plans.csv_topic import TABLE_NAME
-from ferry.plans.topics import topic as read_table_topic
 from ferry.plans.wordcount import roster_batch_table
 from ferry.sinks.batchlog import BatchLog
 from ferry.sinks.compaction import merge_minutes, read_merged
 from ferry.sinks.files import published_files, read_published, read_rolled_lines, read_sequence_files
-from ferry.sources.positions import EARLIEST, group_starts
 from ferry.sources.tables import table_path
 from ferry.session import work_dir
 
