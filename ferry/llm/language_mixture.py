@@ -23,7 +23,7 @@ MOST_LANGUAGES = 3  # in one document
 UNDETERMINED = "und"
 _BINS = 1 << 16
 _ROUNDS = 10
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = re.compile(r"[^\W\d_]")  # and some numbers, such as fractions
 _TO_SPACE = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
 
 
@@ -131,7 +131,8 @@ def identify_languages(docs: DataFrame, languages: list[str], trigrams: np.ndarr
                 order = [j for j in np.argsort(-row, kind="stable") if row[j] > 1e-3]
                 mixed[i] = [languages[j] for j in order], [min(1.0, float(row[j])) for j in order]
         for i, text in enumerate(texts):
-            yield mixed.get(i, ([], [])) if _LETTER.search(text) else ([], [])
+            has_letter = any(m.group().isalpha() for m in _LETTER.finditer(text))
+            yield mixed.get(i, ([], [])) if has_letter else ([], [])
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
