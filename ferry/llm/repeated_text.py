@@ -5,6 +5,7 @@ without one suffix array over the corpus:
 
 1. Every 50-byte window gets the smallest hash among its 16-byte strings as its key, so equal windows have equal keys,
    wherever they are.  Neighbouring windows mostly share a key; such a run is the unit that is shuffled, as a few numbers.
+   Where a short string recurs, one key can go on for long, so runs are cut at the length that their hash covers.
 2. Runs meet by key.  Runs equal in every byte need no comparison, only the first document that has them; of different
    runs with a common key, one copy each is compared as text.
 3. That text is cut into shards.  Each shard's suffixes are sorted once, which gives its Burrows-Wheeler transform, and
@@ -26,6 +27,7 @@ from ferry.sources.tables import read_table
 
 REPEATED_BYTES = 50
 _PART = 16  # bytes of the strings whose hashes give a window's key
+_RUN = 6 * _PART - REPEATED_BYTES + 1  # most windows of a run: the six strings that are hashed then cover its bytes
 BUSY_KEY = 20_000  # different runs of one key that are compared in one task
 _JUDGED = "key bigint, id bigint, start int, windows int, repeated boolean"
 _SHARD, _MERGED = 1 << 16, 1 << 18
@@ -58,6 +60,10 @@ def window_runs(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
     first = np.flatnonzero(change)
     stop = np.append(first[1:], len(key))
     first, stop = first[inside[first]], stop[inside[first]]
+    parts = -(-(stop - first) // _RUN)
+    nth = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+    first, stop = np.repeat(first, parts) + nth * _RUN, np.repeat(stop, parts)
+    stop = np.minimum(first + _RUN, stop)
     last = stop + REPEATED_BYTES - 1
     text = (stop - first).astype(np.uint64)
     for factor, at in zip(_FACTORS, (first, first + 16, first + 32, last - 48, last - 32, last - 16)):
