@@ -4,7 +4,7 @@ Patterns find e-mail addresses, ip addresses, card numbers and phone numbers.  M
 nearby word identifies the same person, so the corpus is asked how much each word tells: with PMI(word; entity) the
 information that a word gives about a protected value, and IC(entity) = -log2 p(entity) all there is to know, a word
 discloses the value when PMI reaches a set share of IC.  Words that occur with a value in one context only prove
-nothing and are left alone; copies of a document count as one context.
+nothing and are left alone.  Words, values and both together are all counted in distinct texts, so copies add nothing.
 
 Everything is DataFrame operations.  Positions come from the lengths of the matches and of the gaps between them.
 """
@@ -83,21 +83,21 @@ def personal_spans(rows: DataFrame) -> DataFrame:
 
 
 def context_words(spans: DataFrame) -> DataFrame:
-    """(row, value, context, word, start, end): the whole words around each span, and a hash of all of them."""
+    """(row, value, word, start, end): the whole words around each span."""
     sides = None
     for side in ("left", "right"):
         words, gaps = _matches(F.col(side), _WORD)
-        own = spans.select("row", "value", F.xxhash64("left", "right").alias("context"), side, words.alias("words"),
+        own = spans.select("row", "value", side, words.alias("words"),
                            gaps.alias("gaps"), (F.col("start") - F.length("left") if side == "left" else
                                                 F.col("end")).alias("base"))
         # A context holds a few words, so summing the lengths before each of them is cheap.
         before = lambda i: F.aggregate(F.slice("gaps", F.lit(1), i + 1), F.lit(0), lambda n, x: n + F.length(x)) + \
             F.aggregate(F.slice("words", F.lit(1), i), F.lit(0), lambda n, x: n + F.length(x))
-        own = own.select("row", "value", "context", "base", F.length(side).alias("size"), F.explode(F.transform(
+        own = own.select("row", "value", "base", F.length(side).alias("size"), F.explode(F.transform(
             "words", lambda x, i: F.struct(F.lower(x).alias("word"), before(i).alias("at"), F.length(x).alias("n")))).alias("w"))
         cut = (F.col("w.at") == 0) if side == "left" else (F.col("w.at") + F.col("w.n") == F.col("size"))
         own = own.where(~(cut & (F.col("size") == CONTEXT_CHARS)))
-        own = own.select("row", "value", "context", "w.word", (F.col("base") + F.col("w.at")).alias("start"),
+        own = own.select("row", "value", "w.word", (F.col("base") + F.col("w.at")).alias("start"),
                          (F.col("base") + F.col("w.at") + F.col("w.n")).alias("end"))
         sides = own if sides is None else sides.unionByName(own)
     return sides
@@ -107,17 +107,17 @@ def disclosing_words(words: DataFrame, rows: DataFrame, share: float = DISCLOSIN
                      least_contexts: int = LEAST_CONTEXTS) -> DataFrame:
     """(value, word) pairs where the word gives away ``share`` of the information in the protected value.
 
-    ``words`` comes from ``context_words``; how common a word is gets counted over all texts of ``rows``.
+    ``words`` comes from ``context_words``; how common a word is gets counted over the distinct texts of ``rows``.
     """
-    pairs = words.groupBy("value", "word", "context").agg(F.lit(1).alias("one"))
-    together = pairs.groupBy("value", "word").agg(F.count("one").alias("together")).where(F.col("together") >= least_contexts)
-    values = words.select("value", "context").distinct().groupBy("value").agg(F.count(F.lit(1)).alias("n_value"))
-    texts = rows.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), F.lit(0)))).alias("word"))
+    pairs = words.select("row", "value", "word").distinct()
+    together = pairs.groupBy("value", "word").agg(F.count(F.lit(1)).alias("together")).where(F.col("together") >= least_contexts)
+    values = words.select("row", "value").distinct().groupBy("value").agg(F.count(F.lit(1)).alias("n_value"))
+    texts = rows.select("row", "text").dropDuplicates(["row"])
+    texts = texts.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), F.lit(0)))).alias("word"))
     common = texts.groupBy("word").agg(F.count(F.lit(1)).alias("n_word"))
-    total = F.lit(float(max(rows.count(), 1)))
+    total = F.lit(float(max(rows.select("row").distinct().count(), 1)))
     known = together.join(values, "value").join(common, "word")
-    # A word can stand in several contexts of one text, so a count of texts is never taken below the count together.
-    pmi = F.log2(total * F.col("together") / (F.greatest("n_word", "together") * F.col("n_value")))
+    pmi = F.log2(total * F.col("together") / (F.col("n_word") * F.col("n_value")))
     return known.where(pmi >= share * F.log2(total / F.col("n_value"))).where(total > F.col("n_value")).select("value", "word")
 
 
@@ -129,7 +129,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     A null or empty text has no spans.  Repeated rows give repeated results; other columns are not read.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    rows = docs.select(F.col(id_col), text.alias("text"), F.xxhash64(F.col(id_col), text).alias("row"))
+    rows = docs.select(F.col(id_col), text.alias("text"), F.xxhash64(text).alias("row"))
     personal = stored(personal_spans(rows), "personal-spans")
     words = stored(context_words(personal), "context-words")
     disclosing = disclosing_words(words, rows, share, least_contexts)
