@@ -1,10 +1,13 @@
 """Personal data and the words that give it away.
 
-Patterns find e-mail addresses, ip addresses, card numbers and phone numbers.  Masking those is not enough when a
-nearby word identifies the same person, so the corpus is asked how much each word tells: with PMI(word; entity) the
+Patterns find e-mail addresses, ip addresses, card numbers and phone numbers.  Masking those is not enough when a word
+in the same text identifies the same person, so the corpus is asked how much each word tells: with PMI(word; entity) the
 information that a word gives about a protected value, and IC(entity) = -log2 p(entity) all there is to know, a word
-discloses the value when PMI reaches a set share of IC.  Words that occur with a value in one context only prove
-nothing and are left alone.  Words, values and both together are all counted in distinct texts, so copies add nothing.
+discloses the value when PMI reaches a set share of IC.  It is then marked wherever it stands in the texts that hold the
+value.  Words, values and both together are all counted in distinct texts, so copies add nothing.
+
+Most values stand in one or two texts.  To judge those too, p(entity | word) is estimated as if the word stood in one
+more text, which holds the value as often as any other: few texts then prove less than many, and none are left out.
 
 Everything is DataFrame operations.  Positions come from the lengths of the matches and of the gaps between them.
 """
@@ -25,9 +28,7 @@ PATTERNS = {
     "card": r"[0-9](?:[\x20-]?+[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-CONTEXT_CHARS = 48
 DISCLOSING_SHARE = 0.8
-LEAST_CONTEXTS = 3
 _WORD = r"[\p{L}][\p{L}\p{N}]{2,}+"
 
 
@@ -37,14 +38,10 @@ def _matches(text: Column, pattern: str) -> tuple[Column, Column]:
 
 
 def _located(kind: str) -> Column:
-    """A kind's matches with their number, the length of the gap before each and the characters on both sides."""
-    gap = lambda i: F.get(f"{kind}_gaps", i)
+    """A kind's matches with their number, and the length of the gap before each."""
     located = F.transform(f"{kind}_matches", lambda x, i: F.struct(
-        F.lit(kind).alias("kind"), i.alias("nth"), x.alias("value"), F.length(gap(i)).alias("gap"),
-        F.substring(gap(i), F.lit(-CONTEXT_CHARS), F.lit(CONTEXT_CHARS)).alias("left"),
-        F.substring(gap(i + 1), F.lit(1), F.lit(CONTEXT_CHARS)).alias("right")))
-    return F.coalesce(located, F.array().cast(
-        "array<struct<kind:string,nth:int,value:string,gap:int,left:string,right:string>>"))
+        F.lit(kind).alias("kind"), i.alias("nth"), x.alias("value"), F.get(f"{kind}_gaps", i).alias("gap")))
+    return F.coalesce(located, F.array().cast("array<struct<kind:string,nth:int,value:string,gap:int>>"))
 
 
 def luhn(digits: Column) -> Column:
@@ -64,65 +61,57 @@ def is_personal(kind: Column, match: Column) -> Column:
 
 
 def personal_spans(rows: DataFrame) -> DataFrame:
-    """(row, kind, start, end, value, left, right) of personal data in ``rows`` of (row, text), once for equal rows.
-
-    ``left`` and ``right`` are the characters around the match that belong to no other match of its kind.
-    """
+    """(row, kind, start, end, value) of personal data in ``rows`` of (row, text), once for equal rows."""
     parts = []
     for kind, pattern in PATTERNS.items():
         # Few texts hold a match, and a test for one is cheaper than taking the text apart.
         has = F.col("text").rlike(pattern)
         matches, gaps = _matches(F.col("text"), pattern)
-        parts += [F.when(has, matches).alias(f"{kind}_matches"), F.when(has, gaps).alias(f"{kind}_gaps")]
+        parts += [F.when(has, matches).alias(f"{kind}_matches"), F.when(has, F.transform(gaps, F.length)).alias(f"{kind}_gaps")]
     found = rows.select("row", *parts).select("row", F.explode(F.concat(*map(_located, PATTERNS))).alias("m"))
     found = found.select("row", "m.*").distinct()
     so_far = Window.partitionBy("row", "kind").orderBy("nth").rowsBetween(Window.unboundedPreceding, 0)
     found = found.withColumn("end", F.sum(F.col("gap") + F.length("value")).over(so_far))
     found = found.where(is_personal(F.col("kind"), F.col("value")))
-    return found.select("row", "kind", (F.col("end") - F.length("value")).alias("start"), "end", "value", "left", "right")
-
-
-def context_words(spans: DataFrame) -> DataFrame:
-    """(row, value, word, start, end): the whole words around each span."""
-    sides = None
-    for side in ("left", "right"):
-        words, gaps = _matches(F.col(side), _WORD)
-        own = spans.select("row", "value", side, words.alias("words"),
-                           gaps.alias("gaps"), (F.col("start") - F.length("left") if side == "left" else
-                                                F.col("end")).alias("base"))
-        # A context holds a few words, so summing the lengths before each of them is cheap.
-        before = lambda i: F.aggregate(F.slice("gaps", F.lit(1), i + 1), F.lit(0), lambda n, x: n + F.length(x)) + \
-            F.aggregate(F.slice("words", F.lit(1), i), F.lit(0), lambda n, x: n + F.length(x))
-        own = own.select("row", "value", "base", F.length(side).alias("size"), F.explode(F.transform(
-            "words", lambda x, i: F.struct(F.lower(x).alias("word"), before(i).alias("at"), F.length(x).alias("n")))).alias("w"))
-        cut = (F.col("w.at") == 0) if side == "left" else (F.col("w.at") + F.col("w.n") == F.col("size"))
-        own = own.where(~(cut & (F.col("size") == CONTEXT_CHARS)))
-        own = own.select("row", "value", "w.word", (F.col("base") + F.col("w.at")).alias("start"),
-                         (F.col("base") + F.col("w.at") + F.col("w.n")).alias("end"))
-        sides = own if sides is None else sides.unionByName(own)
-    return sides
-
-
-def disclosing_words(words: DataFrame, rows: DataFrame, share: float = DISCLOSING_SHARE,
-                     least_contexts: int = LEAST_CONTEXTS) -> DataFrame:
-    """(value, word) pairs where the word gives away ``share`` of the information in the protected value.
-
-    ``words`` comes from ``context_words``; how common a word is gets counted over the distinct texts of ``rows``.
+    return found.select("row", "kind", (F.col("end") - F.length("value")).alias("start"), "end", "value")
+
+
+def located_words(texts: DataFrame) -> DataFrame:
+    """(row, word, start, end): all words of each text, in lower case."""
+    words, gaps = _matches(F.col("text"), _WORD)
+    found = texts.select("row", words.alias("word"), gaps.alias("gap"))
+    found = found.select("row", F.posexplode(F.arrays_zip("word", "gap")).alias("nth", "w")).where("w.word is not null")
+    found = found.select("row", "nth", F.lower("w.word").alias("word"), F.length("w.word").alias("n"),
+                         F.length("w.gap").alias("gap"))
+    so_far = Window.partitionBy("row").orderBy("nth").rowsBetween(Window.unboundedPreceding, 0)
+    found = found.withColumn("end", F.sum(F.col("gap") + F.col("n")).over(so_far))
+    return found.select("row", "word", (F.col("end") - F.col("n")).alias("start"), "end")
+
+
+def disclosing_words(personal: DataFrame, words: DataFrame, rows: DataFrame, share: float = DISCLOSING_SHARE) -> DataFrame:
+    """(row, word) where the word gives away ``share`` of the information in a protected value of the same text.
+
+    ``words`` are those of the texts that hold a value; how common a word is gets counted over the distinct texts of
+    ``rows``.
     """
-    pairs = words.select("row", "value", "word").distinct()
-    together = pairs.groupBy("value", "word").agg(F.count(F.lit(1)).alias("together")).where(F.col("together") >= least_contexts)
-    values = words.select("row", "value").distinct().groupBy("value").agg(F.count(F.lit(1)).alias("n_value"))
+    values = personal.select("row", "value").distinct()
+    # Values that the same texts hold are judged as one, so a long list of addresses is no more work than one address.
+    sets = values.groupBy("value").agg(F.count(F.lit(1)).alias("n_value"), F.bit_xor("row").alias("texts"))
+    held = stored(values.join(sets, "value").select("row", "texts", "n_value").distinct(), "held-values")
+    together = words.select("row", "word").distinct().join(held, "row")
+    together = together.groupBy("texts", "n_value", "word").agg(F.count(F.lit(1)).alias("together"))
     texts = rows.select("row", "text").dropDuplicates(["row"])
-    texts = texts.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), F.lit(0)))).alias("word"))
-    common = texts.groupBy("word").agg(F.count(F.lit(1)).alias("n_word"))
+    found = F.array_distinct(F.transform(F.regexp_extract_all("text", F.lit(_WORD), F.lit(0)), F.lower))
+    common = texts.select(F.explode(found).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n_word"))
     total = F.lit(float(max(rows.select("row").distinct().count(), 1)))
-    known = together.join(values, "value").join(common, "word")
-    pmi = F.log2(total * F.col("together") / (F.col("n_word") * F.col("n_value")))
-    return known.where(pmi >= share * F.log2(total / F.col("n_value"))).where(total > F.col("n_value")).select("value", "word")
+    base = F.col("n_value") / total
+    pmi = F.log2((F.col("together") + base) / (F.col("n_word") + 1) / base)
+    known = together.join(common, "word").where((pmi >= -share * F.log2(base)) & (base < 1))
+    return held.join(known.select("texts", "n_value", "word"), ["texts", "n_value"]).select("row", "word").distinct()
 
 
-def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", share: float = DISCLOSING_SHARE,
-                       least_contexts: int = LEAST_CONTEXTS) -> DataFrame:
+def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                       share: float = DISCLOSING_SHARE) -> DataFrame:
     """(id, spans), one row per row of ``docs``: an array of (place, start, end, kind) by kind as in ``PATTERNS``,
     then start; words that disclose a protected value come last, as kind ``term``.
 
@@ -131,9 +120,14 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(F.col(id_col), text.alias("text"), F.xxhash64(text).alias("row"))
     personal = stored(personal_spans(rows), "personal-spans")
-    words = stored(context_words(personal), "context-words")
-    disclosing = disclosing_words(words, rows, share, least_contexts)
-    terms = words.join(disclosing, ["value", "word"]).select("row", F.lit("term").alias("kind"), "start", "end").distinct()
+    holding = rows.select("row", "text").join(personal.select("row").distinct(), "row", "left_semi").dropDuplicates(["row"])
+    words = stored(located_words(holding), "words")
+    terms = stored(words.join(disclosing_words(personal, words, rows, share), ["row", "word"]).select("row", "start", "end"), "terms")
+    # What stands within a protected value is masked with it.
+    value, term = personal.select("row", "start", "end").alias("value"), terms.alias("term")
+    inside = (F.col("value.row") == F.col("term.row")) & (F.col("value.start") < F.col("term.end")) & (
+        F.col("term.start") < F.col("value.end"))
+    terms = term.join(value, inside, "left_anti").select("row", F.lit("term").alias("kind"), "start", "end")
     kinds = F.array(*map(F.lit, [*PATTERNS, "term"]))
     spans = personal.select("row", "kind", "start", "end").unionByName(terms)
     spans = spans.groupBy("row").agg(F.array_sort(F.collect_list(F.struct(
