@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from ferry.sources.tables import read_table
 
 SAMPLE_DOCS = 2_000  # labelled texts per language that the trigram counts come from, on average at most
-MOST_LANGUAGES = 3  # in one document
 UNDETERMINED = "und"
 _BINS = 1 << 16
 _ROUNDS = 10
@@ -59,13 +58,13 @@ def fit_mixtures(likelihood: np.ndarray, words: np.ndarray, allowed: np.ndarray)
     return share, np.add.reduceat(np.log(np.maximum(total, 1e-300)), starts)
 
 
-def choose_mixtures(likelihood: np.ndarray, words: np.ndarray, most: int = MOST_LANGUAGES) -> np.ndarray:
+def choose_mixtures(likelihood: np.ndarray, words: np.ndarray) -> np.ndarray:
     """Each document's proportions over the language set with the best penalised likelihood."""
     n = likelihood.shape[1]
     share, _ = fit_mixtures(likelihood, words, np.ones((len(words), n)))
     order = np.argsort(np.argsort(-share, 1, kind="stable"), 1)  # 0: the largest share
     best, score = None, None
-    for k in range(1, min(most, n) + 1):
+    for k in range(1, n + 1):
         share, fit = fit_mixtures(likelihood, words, (order < k).astype(float))
         fit = fit - (k - 1) * np.log(words + 1.0)
         if best is None:
