@@ -32,8 +32,10 @@ def _with_text(docs: DataFrame, text) -> DataFrame:
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in which no language is found: those without a letter."""
     languages, trigrams = learn_languages(docs)
+    if not languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = identify_languages(docs, languages, trigrams)
-    return _without(docs, found.where(F.size("languages") == 0)) if languages else docs
+    return _without(docs, found.where(F.size("languages") == 0))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
