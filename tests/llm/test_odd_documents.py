@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from ferry.llm.language_mixture import identify_languages, learn_languages
 from ferry.llm.merkle_fingerprint import fingerprint_documents, with_next_document
 from ferry.llm.near_duplicates import near_duplicates
+from ferry.llm.pair_encoding import PAIR_TOKENIZER
+from ferry.llm.pair_encoding import encode_documents as encode_pairs
 from ferry.llm.piece_encoding import PIECE_MODEL, encode_documents
 from ferry.llm.repeated_text import remove_repeated_text
 from ferry.llm.secret_ownership import find_secrets
 from ferry.llm.sequence_packing import WORD_TOKENIZER, pack_documents
 from ferry.llm.term_disclosure import find_personal_data
+from ferry.llm.word_runs import periodic_runs
 
 
 def _model(name):
@@ -32,6 +35,8 @@ OPERATORS = {
     "fingerprints": fingerprint_documents,
     "next_document": lambda docs: with_next_document(docs.select("doc_id", "text"), ["text"]),
     "pieces": lambda docs: encode_documents(docs, _model(PIECE_MODEL)),
+    "pairs": lambda docs: encode_pairs(docs, _model(PAIR_TOKENIZER)),
+    "word_runs": periodic_runs,
     "near_duplicates": near_duplicates,
 }
 LONG = "word of a very long text " * 20_000
