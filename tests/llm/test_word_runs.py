@@ -44,8 +44,8 @@ def test_runs_equal_a_search_of_all_periods(shortest):
 
 
 def test_runs_of_texts(spark):
-    texts = ["a b c " * 5 + "end", "x y\x1cz\n" * 12, "one two " * 5, None, " \n", "same " * 13, "same " * 20]
+    texts = ["a b c " * 5 + "end", "x\xa0y\x1cz\n" * 12, "one two " * 5, None, " \n", "same " * 13, "same " * 20]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {r.doc_id: ([tuple(run) for run in r.runs], r.collapsed) for r in periodic_runs(docs).collect()}
-    assert found == {0: ([(0, 15, 3)], "a b c end"), 1: ([(0, 12, 1)], "x y\x1cz"), 2: ([], " ".join(["one two"] * 5)),
+    assert found == {0: ([(0, 15, 3)], "a b c end"), 1: ([(0, 12, 1)], "x\xa0y\x1cz"), 2: ([], " ".join(["one two"] * 5)),
                      3: ([], ""), 4: ([], ""), 5: ([(0, 13, 1)], "same"), 6: ([(0, 20, 1)], "same")}
