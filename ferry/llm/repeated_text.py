@@ -253,6 +253,18 @@ def _windows(pieces: DataFrame) -> DataFrame:
                        (F.col("start") + F.col("i")).alias("start"), F.lit(1).alias("windows"))
 
 
+def _with_one_text_an_id(rows: DataFrame) -> DataFrame:
+    """``rows`` of (own_id, text) with ``id``: the own id, but null for the rows that share one and have another text."""
+    several = stored(rows.where("own_id is not null").groupBy("own_id").agg(F.count(F.lit(1)).alias("n"))
+                     .where("n > 1").select("own_id"), "repeated-ids")
+    if several.isEmpty():
+        return rows.withColumn("id", F.col("own_id"))
+    text = F.sha2(F.coalesce("text", F.lit(b"")), 256)
+    chosen = rows.join(several, "own_id").groupBy("own_id").agg(F.min(text).alias("chosen"))
+    found = rows.join(stored(chosen, "chosen-texts"), "own_id", "left")
+    return found.select("own_id", "text", F.when(F.col("chosen").isNull() | (text == F.col("chosen")), F.col("own_id")).alias("id"))
+
+
 def remove_repeated_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                          whole_characters: bool = False, busy_key: int = BUSY_KEY) -> DataFrame:
     """(id, kept, removed), one row per row of ``docs``: the UTF-8 bytes that stay, and the (start, end) spans that go.
@@ -260,11 +272,13 @@ def remove_repeated_text(docs: DataFrame, id_col: str = "doc_id", text_col: str
     A key with more than ``busy_key`` different runs (a passage that very many documents quote) would be too much for one
     task.  Its windows are told apart one by one, by their hashes, which spreads them and gives the same result.  With
     ``whole_characters``, a character of several bytes stays unless all of it is repeated, so ``kept`` is a text.
-    A null text counts as empty and has nothing to remove.  Rows with equal ids don't remove each other's text, and a row
-    without an id keeps all of its own and removes nothing elsewhere.  Other columns are not read.
+    A null text counts as empty and has nothing to remove.  Repeated rows don't remove each other's text.  A row without an
+    id keeps all of its own and removes nothing elsewhere; so do all texts of an id but one, if it has several.  Other
+    columns are not read.
     """
-    rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("string").cast("binary").alias("text"))
-    known = rows.where("id is not null")
+    rows = docs.select(F.col(id_col).cast("bigint").alias("own_id"), F.col(text_col).cast("string").cast("binary").alias("text"))
+    rows = _with_one_text_an_id(rows)
+    known = rows.where("id is not null").select("id", "text")
     runs = known.mapInArrow(_find_runs, "key bigint, text bigint, id bigint, start int, windows int")
     runs = runs.repartition("key").sortWithinPartitions("key", "text", "id")
     runs = stored(runs.mapInArrow(_judge_runs, _JUDGED), "runs")
@@ -283,7 +297,7 @@ def remove_repeated_text(docs: DataFrame, id_col: str = "doc_id", text_col: str
         windows = windows.repartition("key").sortWithinPartitions("key", "text", "id").mapInArrow(_judge_runs, _JUDGED)
         gone = gone.unionByName(stored(windows.where("repeated").select("id", "start", "windows"), "windows"))
     gone = gone.groupBy("id").agg(F.collect_list(F.struct("start", "windows")).alias("runs"))
-    cut = rows.join(gone, "id", "left").select("id", "text", "runs")
+    cut = rows.join(gone, "id", "left").select("own_id", "text", "runs")
     cut = cut.mapInArrow(_cut(whole_characters), "id bigint, kept binary, removed array<struct<start:bigint,end:bigint>>")
     return cut.withColumnRenamed("id", id_col)
 

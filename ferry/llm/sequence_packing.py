@@ -22,6 +22,7 @@ import string
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
+from unicodedata import is_normalized, normalize
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +42,17 @@ _MARKS = string.punctuation.replace("'", "")
 _SPACE = re.compile("[ \n\t]+")
 
 
+def _lower(text: str) -> str:
+    """``text`` in lower case, so that fewer words differ, unless that might change its ids.
+
+    The tokenizer composes characters and then lower-cases each by itself, so marks must have nothing to join before or
+    after, a Greek capital sigma gets no final form, and a special token in capitals is none.
+    """
+    lower = text.lower()
+    same = is_normalized("NFC", text) and is_normalized("NFC", lower) and "\u03a3" not in text and "<|" not in text
+    return lower if same else text
+
+
 class WordEncoder:
     """Token ids of whole texts, as little-endian 32-bit integers.
 
@@ -69,14 +81,13 @@ class WordEncoder:
         return [found[word] for word in words]
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        # The tokenizer lower-cases every character by itself; str.lower does so but for the Greek capital sigma.
-        split = [_SPACE.split(text if "\u03a3" in text else text.lower()) for text in texts]
+        split = [_SPACE.split(_lower(text)) for text in texts]
         if len(self.known) > _CACHED_WORDS:
             self.known = {"": b""}
         new = list({word for words in split for word in words}.difference(self.known))
         # Letters and the marks after them are separate tokens: "word," is "word" and ",".
         parts = {word: (core, word[len(core):]) for word in new
-                 if (core := word.rstrip(_MARKS)) != word and core.isalpha()}
+                 if (core := word.rstrip(_MARKS)) != word and normalize("NFC", core).lower().isalpha()}
         whole = list({x for word in new for x in parts.get(word, (word,))}.difference(self.known))
         self.known.update(zip(whole, self._encode(whole)))
         self.known.update((word, self.known[core] + self.known[marks]) for word, (core, marks) in parts.items())

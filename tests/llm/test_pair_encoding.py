@@ -8,6 +8,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from ferry.llm.pair_encoding import PAIR_TOKENIZER, SCANNED_CHARS, PairEncoder, encode_documents
+from ferry.llm.sequence_packing import WordEncoder
 
 CHARACTERS = [chr(c) for block in ((0, 0x530), (0x900, 0xA00), (0x1100, 0x1200), (0x1E00, 0x2100), (0xAC00, 0xAC40),
                                    (0x1F600, 0x1F640), *[(0x300, 0x370)] * 3) for c in range(*block)]
@@ -38,3 +39,11 @@ def test_whole_documents(spark, path):
     for row in encode_documents(docs, path).collect():
         ids = library.encode((TEXTS + [""] * 90)[row.doc_id], add_special_tokens=False).ids
         assert np.frombuffer(row.ids, "<u4").tolist() == ids and row.decoded == library.decode(ids, skip_special_tokens=False)
+
+
+def test_ids_for_packing_equal_the_library(path):
+    rng = random.Random(4)
+    library, encoder = Tokenizer.from_file(path), WordEncoder(path)
+    texts = [*TEXTS, "J̌", "a" + "İ" + "̼"] + ["".join(rng.choices(CHARACTERS, k=rng.randrange(1, 25))) for _ in range(20_000)]
+    for text, ids in zip(texts, encoder.encode(texts)):
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, text[:100]
