@@ -25,17 +25,25 @@ def _offsets(text: str) -> dict[int, int]:
 
 
 def _stream_args(p: argparse.ArgumentParser, group: str | None = None) -> None:
-    p.add_argument("--source", required=True, help="folder of envelope Parquet files of the topic")
+    p.add_argument("--source", required=group is None, help="folder of envelope Parquet files of the topic")
     p.add_argument("--glob", default=None, help="file-name filter inside the source folder")
     p.add_argument("--out", required=True, help="output folder")
     p.add_argument("--checkpoint", required=True, help="checkpoint folder (progress and state)")
     p.add_argument("--bounded", action="store_true", help="process the input present, then stop")
     p.add_argument("--echo", action="store_true", help="print each output record")
     if group is not None:
-        p.add_argument("--group-offsets", required=True, help="Parquet table of committed group offsets")
+        p.add_argument("--bootstrap-servers", default=None, help="read --topic of this message broker instead of a folder")
+        p.add_argument("--topic", default=None)
+        p.add_argument("--group-offsets", default=None, help="Parquet table of committed group offsets, for a group start")
         p.add_argument("--group", default=group, help="consumer group id")
 
 
+def _start_args(p: argparse.ArgumentParser, default: str) -> None:
+    p.add_argument("--start", choices=["earliest", "latest", "timestamp", "group"], default=default,
+                   help="where the first start begins; a restart goes on from its progress")
+    p.add_argument("--at", type=dt.datetime.fromisoformat, default=None, help="time of a timestamp start, with its offset from UTC")
+
+
 def build_parser() -> argparse.ArgumentParser:
     ap = argparse.ArgumentParser(prog="python -m ferry")
     ap.add_argument("--master", default=None, help="Spark master (default: from spark-submit)")
@@ -54,9 +62,7 @@ def build_parser() -> argparse.ArgumentParser:
     p = sub.add_parser("json-relay", help="relay a JSON field as text to a string topic")
     _stream_args(p)
     p.add_argument("--field", default="k")
-    p.add_argument("--start", choices=["earliest", "latest", "timestamp", "group"], default="latest",
-                   help="where the first start begins; a restart goes on from its progress")
-    p.add_argument("--at", type=dt.datetime.fromisoformat, default=None, help="time of a timestamp start, with its offset from UTC")
+    _start_args(p, "latest")
     p.add_argument("--group-offsets", default=None, help="Parquet table of committed group offsets, for a group start")
     p.add_argument("--group", default="json-relay", help="consumer group id, for a group start")
 
@@ -80,6 +86,7 @@ def build_parser() -> argparse.ArgumentParser:
                                    ("topic-to-database", "tokens-db", "records to a database table")]:
         p = sub.add_parser(name, help=help_text)
         _stream_args(p, group)
+        _start_args(p, "group")
         p.add_argument("--prefix", default="prefix")
         p.add_argument("--suffix", default="")
         if name == "hourly-parquet":
@@ -131,32 +138,40 @@ def main(argv: list[str] | None = None) -> int:
 
     common = dict(file_glob=args.glob, bounded=args.bounded)
     groups = spark.read.parquet(args.group_offsets) if getattr(args, "group_offsets", None) else None
+    source, starts = args.source, None
+    if getattr(args, "bootstrap_servers", None):
+        common = dict(bounded=args.bounded)
+        source = streams.broker_stream(
+            spark, args.bootstrap_servers, args.topic, getattr(args, "start", "group"), getattr(args, "at", None), groups,
+            args.group, "latest" if args.job == "topic-to-database" else "earliest",
+            _offsets(args.offsets) if args.job == "avro-replay" else None)
+    elif hasattr(args, "start"):
+        starts = streams.start_rule(spark, args.source, args.glob, args.start, args.at, groups, args.group,
+                                    "latest" if args.job == "topic-to-database" else "earliest")
     if args.job == "json-relay":
         q = streams.run_json_field_relay(spark, args.source, args.out, args.checkpoint, field=args.field,
-                                         echo=args.echo, starts=streams.start_rule(
-                                             spark, args.source, args.glob, args.start, args.at, groups, args.group),
-                                         **common)
+                                         echo=args.echo, starts=starts, **common)
     elif args.job == "avro-replay":
-        q = streams.run_avro_replay(spark, args.source, args.out, args.checkpoint, groups, offsets=_offsets(args.offsets),
+        q = streams.run_avro_replay(spark, source, args.out, args.checkpoint, groups, offsets=_offsets(args.offsets),
                                     group_id=args.group, echo=args.echo, **common)
     elif args.job == "hourly-parquet":
-        q = streams.run_hourly_token_parquet(spark, args.source, args.out, args.checkpoint, groups, group_id=args.group,
+        q = streams.run_hourly_token_parquet(spark, source, args.out, args.checkpoint, groups, group_id=args.group,
                                              prefix=args.prefix, suffix=args.suffix or ".ext", echo=args.echo,
-                                             pattern=args.pattern, **common)
+                                             pattern=args.pattern, starts=starts, **common)
     elif args.job == "rolling-archive":
-        q = streams.run_rolling_text_archive(spark, args.source, args.out, args.checkpoint, groups,
+        q = streams.run_rolling_text_archive(spark, source, args.out, args.checkpoint, groups,
                                              group_id=args.group, prefix=args.prefix, suffix=args.suffix or ".txt",
-                                             echo=args.echo, **common)
+                                             echo=args.echo, starts=starts, **common)
     elif args.job == "sequence-files":
-        q = streams.run_sequence_file_archive(spark, args.source, args.out, args.checkpoint, groups,
+        q = streams.run_sequence_file_archive(spark, source, args.out, args.checkpoint, groups,
                                               group_id=args.group, prefix=args.prefix, suffix=args.suffix or ".ext",
-                                              echo=args.echo, **common)
+                                              echo=args.echo, starts=starts, **common)
     elif args.job == "topic-to-database":
         props = {k: v for k, v in {"user": args.jdbc_user, "password": args.jdbc_password,
                                    "driver": args.jdbc_driver}.items() if v}
-        q = streams.run_topic_to_database(spark, args.source, args.out, args.checkpoint, groups, group_id=args.group,
+        q = streams.run_topic_to_database(spark, source, args.out, args.checkpoint, groups, group_id=args.group,
                                           jdbc_url=args.jdbc_url, jdbc_table=args.jdbc_table, jdbc_properties=props,
-                                          echo=args.echo, **common)
+                                          echo=args.echo, starts=starts, **common)
     elif args.job == "csv-sql":
         q = streams.run_csv_topic_sql(spark, args.source, args.out, args.checkpoint, query=args.query,
                                       on_malformed=args.on_malformed, echo=args.echo, **common)

@@ -19,6 +19,7 @@ REFERENCE_SQL: dict[str, str] = {
     "start_earliest": topics.START_EARLIEST_SQL,
     "partition_offset_ranges": topics.PARTITION_OFFSET_RANGES_SQL,
     "hourly_topic_volume": topics.HOURLY_TOPIC_VOLUME_SQL,
+    "topic_volume_cube": topics.TOPIC_VOLUME_CUBE_SQL,
     "offsets_for_timestamp": topics.OFFSETS_FOR_TIMESTAMP_SQL,
     "start_from_timestamp": topics.START_FROM_TIMESTAMP_SQL,
     "resolved_start_offsets": topics.RESOLVED_START_OFFSETS_SQL,

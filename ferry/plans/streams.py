@@ -31,8 +31,8 @@ from ferry.sinks.files import write_named_parts, write_rolling_text, write_seque
 from ferry.sinks.topic import kafka_writer, to_topic_records
 from ferry.sources.envelope import (ENVELOPE_SCHEMA, distinct_records, kafka_reader_options, read_topic,
                                     read_topic_stream)
-from ferry.sources.positions import (EARLIEST, LATEST, group_starts, latest_starts, offsets_for_timestamp,
-                                     read_from, specific_starts)
+from ferry.sources.positions import (EARLIEST, KAFKA_EARLIEST, KAFKA_LATEST, LATEST, commits_ahead, group_starts,
+                                     latest_starts, offsets_for_timestamp, read_from, specific_starts)
 from ferry.streaming.runner import CHECKPOINT_INTERVAL, DATABASE_CHECKPOINT_INTERVAL, start
 
 TOPIC_RECORDS_SCHEMA = "key binary, value binary, topic string, partition int, offset bigint, " \
@@ -71,23 +71,20 @@ def saved_starts(spark: SparkSession, checkpoint: str, compute: Callable[[], Dat
     return spark.read.schema("topic string, partition int, start_offset bigint").parquet(folder)
 
 
-def group_start_rule(spark: SparkSession, source: str, file_glob: str | None, group_offsets: DataFrame,
-                     group_id: str, policy: str = EARLIEST) -> Callable[[], DataFrame]:
-    """Starts from a consumer group's commits, with a reset policy."""
-    return lambda: group_starts(source_snapshot(spark, source, file_glob), group_offsets, group_id, policy)
-
-
 def start_rule(spark: SparkSession, source: str, file_glob: str | None = None, start: str = LATEST,
                at: dt.datetime | None = None, group_offsets: DataFrame | None = None,
-               group_id: str | None = None) -> Callable[[], DataFrame | None]:
+               group_id: str | None = None, policy: str = EARLIEST) -> Callable[[], DataFrame | None]:
     """How a job's first start finds its position: ``earliest``, ``latest``, ``timestamp`` (the first record stamped at
-    or after ``at``, else latest) or ``group`` (a consumer group's commit, else earliest)."""
+    or after ``at``, else latest) or ``group`` (a consumer group's commit, else what ``policy`` says).
+
+    A partition that appears later is read from the group's commit or else from its first record."""
     def compute() -> DataFrame | None:
         if start == EARLIEST:
             return None
         records = source_snapshot(spark, source, file_glob)
         if start == "group":
-            return group_starts(records, group_offsets, group_id, EARLIEST)
+            return group_starts(records, group_offsets, group_id, policy).unionByName(
+                commits_ahead(records, group_offsets, group_id))
         ends = latest_starts(records)
         if start == LATEST:
             return ends
@@ -109,6 +106,49 @@ def started(stream: DataFrame, starts: DataFrame | None) -> DataFrame:
     return distinct_records(stream if starts is None else read_from(stream, starts, "all"))
 
 
+def job_records(spark: SparkSession, source: str | DataFrame, checkpoint: str, file_glob: str | None = None,
+                starts: DataFrame | Callable[[], DataFrame | None] | None = None,
+                max_files_per_trigger: int | None = None) -> DataFrame:
+    """What a job reads: distinct records of a topic's folder from where its first start began.
+
+    ``starts`` is a ``start_rule``, or a table of start offsets for who knows them.  ``source`` may also be a stream of
+    records from a broker, whose reader has its own start position (``broker_stream``)."""
+    if isinstance(source, DataFrame):
+        return distinct_records(source)
+    first = saved_starts(spark, checkpoint, starts) if callable(starts) else starts
+    return started(source_stream(spark, source, file_glob, max_files_per_trigger), first)
+
+
+def broker_stream(spark: SparkSession, bootstrap_servers: str, topic: str, start: str = "group",
+                  at: dt.datetime | None = None, group_offsets: DataFrame | None = None, group_id: str | None = None,
+                  policy: str = EARLIEST, offsets: dict[int, int] | None = None) -> DataFrame:
+    """Records of a broker's topic through Spark's Kafka source, from the same start positions that ``start_rule`` has.
+
+    The position counts at the first start; after that the checkpoint has its own.  Commits and given ``offsets`` need a
+    value for every partition of the topic, so partitions without one are asked for and follow ``policy``."""
+    return spark.readStream.format("kafka").options(**broker_options(
+        spark, bootstrap_servers, topic, start, at, group_offsets, group_id, policy, offsets)).load()
+
+
+def broker_options(spark: SparkSession, bootstrap_servers: str, topic: str, start: str, at: dt.datetime | None,
+                   group_offsets: DataFrame | None, group_id: str | None, policy: str,
+                   offsets: dict[int, int] | None, partitions: list[int] | None = None) -> dict:
+    """Reader options for a start position; ``partitions`` are the topic's, looked up on the broker if not given."""
+    if start == "timestamp":
+        return kafka_reader_options(bootstrap_servers, topic, None, int(at.timestamp() * 1000))
+    if start != "group" and not offsets:
+        return kafka_reader_options(bootstrap_servers, topic, start)
+    if partitions is None:
+        one_each = kafka_reader_options(bootstrap_servers, topic, EARLIEST)
+        partitions = [r[0] for r in spark.read.format("kafka").options(**one_each).load().select("partition").distinct().collect()]
+    chosen = dict.fromkeys(partitions, KAFKA_LATEST if policy == LATEST else KAFKA_EARLIEST)
+    if group_offsets is not None:
+        own = group_offsets.where((F.col("group_id") == group_id) & (F.col("topic") == topic))
+        chosen |= {r["partition"]: r["committed_offset"] for r in own.collect() if r["partition"] in chosen}
+    chosen |= {p: o for p, o in (offsets or {}).items() if p in chosen}
+    return kafka_reader_options(bootstrap_servers, topic, {topic: chosen})
+
+
 def _positions(batch: DataFrame) -> dict:
     """Next offset per partition after a batch (one value per partition)."""
     rows = batch.groupBy("partition").agg((F.max("offset") + 1).alias("n")).collect()
@@ -117,7 +157,7 @@ def _positions(batch: DataFrame) -> dict:
 
 # ---------------------------------------------------------------- J2: JSON field relay
 
-def run_json_field_relay(spark: SparkSession, source: str, out: str, checkpoint: str, file_glob: str | None = None,
+def run_json_field_relay(spark: SparkSession, source: str | DataFrame, out: str, checkpoint: str, file_glob: str | None = None,
                          field: str = "k", topic: str = "relayed-k", bounded: bool = False, echo: bool = False,
                          starts: Callable[[], DataFrame | None] | None = None, max_files_per_trigger: int | None = None,
                          after_commit=None):
@@ -125,9 +165,8 @@ def run_json_field_relay(spark: SparkSession, source: str, out: str, checkpoint:
     keeping record timestamps; rejected records go to ``<out>/rejects`` with
     partition, offset and reason.  ``starts`` is a ``start_rule``; without one
     the relay reads from the earliest record."""
-    first = saved_starts(spark, checkpoint, starts) if starts else None
     accept_repeated_members(spark)
-    recs = started(source_stream(spark, source, file_glob, max_files_per_trigger), first)
+    recs = job_records(spark, source, checkpoint, file_glob, starts, max_files_per_trigger)
     text = F.col("value").cast("string")
     shaped = recs.select("partition", "offset", "timestamp", member_as_text(text, field).alias("k_text"),
                          classify_member(text, field).alias("_class"))
@@ -190,7 +229,8 @@ def read_relayed(spark: SparkSession, out: str) -> DataFrame:
 
 # ---------------------------------------------------------------- J3: Avro replay
 
-def run_avro_replay(spark: SparkSession, source: str, out: str, checkpoint: str, group_offsets: DataFrame,
+def run_avro_replay(spark: SparkSession, source: str | DataFrame, out: str, checkpoint: str,
+                    group_offsets: DataFrame | None = None,
                     file_glob: str | None = None, offsets: dict[int, int] | None = None,
                     group_id: str = "avro-replay", schema_json: str = USER_SCHEMA, topic: str = "user-avro-replay",
                     bounded: bool = False, echo: bool = False):
@@ -201,10 +241,9 @@ def run_avro_replay(spark: SparkSession, source: str, out: str, checkpoint: str,
     def compute():
         snap = source_snapshot(spark, source, file_glob)
         fallback = group_starts(snap, group_offsets, group_id, EARLIEST)
-        return specific_starts(snap, offsets, fallback)
+        return specific_starts(snap, offsets, fallback).unionByName(commits_ahead(snap, group_offsets, group_id, offsets))
 
-    starts = saved_starts(spark, checkpoint, compute)
-    recs = started(source_stream(spark, source, file_glob), starts)
+    recs = job_records(spark, source, checkpoint, file_glob, compute)
     decoded = decode_users(recs, schema_json)
     topic_log, reject_log = BatchLog(spark, f"{out}/topic"), BatchLog(spark, f"{out}/rejects")
 
@@ -246,18 +285,18 @@ def token_rows(recs: DataFrame, pattern: str = PARQUET_BUCKET_PATTERN) -> DataFr
     return tokenize(texts, "text", ",", keep=["partition", "offset", "bucket"], token_col="user")
 
 
-def run_hourly_token_parquet(spark: SparkSession, source: str, out: str, checkpoint: str, group_offsets: DataFrame,
+def run_hourly_token_parquet(spark: SparkSession, source: str | DataFrame, out: str, checkpoint: str,
+                             group_offsets: DataFrame | None = None,
                              file_glob: str | None = None, group_id: str = "tokens-parquet",
                              prefix: str = "prefix", suffix: str = ".ext", bounded: bool = False,
-                             echo: bool = False, starts: DataFrame | None = None,
+                             echo: bool = False, starts: DataFrame | Callable | None = None,
                              max_files_per_trigger: int | None = None, after_commit=None,
                              pattern: str = PARQUET_BUCKET_PATTERN):
     """Split values into user rows and land them as Parquet in a folder per
     hour (or what ``pattern`` makes of the record time), with named part files
     published at each completed batch."""
-    if starts is None:
-        starts = saved_starts(spark, checkpoint, group_start_rule(spark, source, file_glob, group_offsets, group_id))
-    recs = started(source_stream(spark, source, file_glob, max_files_per_trigger), starts)
+    starts = start_rule(spark, source, file_glob, "group", None, group_offsets, group_id) if starts is None else starts
+    recs = job_records(spark, source, checkpoint, file_glob, starts, max_files_per_trigger)
     recs = recs.select("partition", "offset", "timestamp", "value")
     positions = BatchLog(spark, f"{out}/_positions")
 
@@ -292,15 +331,15 @@ def saved_positions(spark: SparkSession, out: str, starts: DataFrame) -> DataFra
 
 # ---------------------------------------------------------------- J5: rolling text archive
 
-def run_rolling_text_archive(spark: SparkSession, source: str, out: str, checkpoint: str, group_offsets: DataFrame,
+def run_rolling_text_archive(spark: SparkSession, source: str | DataFrame, out: str, checkpoint: str,
+                             group_offsets: DataFrame | None = None,
                              file_glob: str | None = None, group_id: str = "tokens-archive",
                              prefix: str = "archive", suffix: str = ".txt", bounded: bool = False,
-                             echo: bool = False, starts: DataFrame | None = None):
+                             echo: bool = False, starts: DataFrame | Callable | None = None):
     """Archive each record's text as one line in hourly folders, files rolled
     by size (and by the trigger for age and idle time)."""
-    if starts is None:
-        starts = saved_starts(spark, checkpoint, group_start_rule(spark, source, file_glob, group_offsets, group_id))
-    recs = started(source_stream(spark, source, file_glob), starts)
+    starts = start_rule(spark, source, file_glob, "group", None, group_offsets, group_id) if starts is None else starts
+    recs = job_records(spark, source, checkpoint, file_glob, starts)
     lines = recs.filter(F.col("value").isNotNull()).select(
         hour_bucket("timestamp", TEXT_BUCKET_PATTERN).alias("bucket"), F.col("partition").alias("src_partition"),
         F.col("offset").alias("src_offset"), utf8_text("value").alias("text"))
@@ -315,14 +354,14 @@ def run_rolling_text_archive(spark: SparkSession, source: str, out: str, checkpo
 
 # ---------------------------------------------------------------- J6: SequenceFiles
 
-def run_sequence_file_archive(spark: SparkSession, source: str, out: str, checkpoint: str, group_offsets: DataFrame,
+def run_sequence_file_archive(spark: SparkSession, source: str | DataFrame, out: str, checkpoint: str,
+                              group_offsets: DataFrame | None = None,
                               file_glob: str | None = None, group_id: str = "tokens-seqfile",
                               prefix: str = "prefix", suffix: str = ".ext", bounded: bool = False,
-                              echo: bool = False, starts: DataFrame | None = None):
+                              echo: bool = False, starts: DataFrame | Callable | None = None):
     """Land each record's text as a (null key, text value) SequenceFile pair."""
-    if starts is None:
-        starts = saved_starts(spark, checkpoint, group_start_rule(spark, source, file_glob, group_offsets, group_id))
-    recs = started(source_stream(spark, source, file_glob), starts)
+    starts = start_rule(spark, source, file_glob, "group", None, group_offsets, group_id) if starts is None else starts
+    recs = job_records(spark, source, checkpoint, file_glob, starts)
     texts = recs.filter(F.col("value").isNotNull()).select(utf8_text("value").alias("value"))
 
     def land(batch: DataFrame, batch_id: int) -> None:
@@ -335,19 +374,19 @@ def run_sequence_file_archive(spark: SparkSession, source: str, out: str, checkp
 
 # ---------------------------------------------------------------- J7: database landing
 
-def run_topic_to_database(spark: SparkSession, source: str, out: str, checkpoint: str, group_offsets: DataFrame,
+def run_topic_to_database(spark: SparkSession, source: str | DataFrame, out: str, checkpoint: str,
+                          group_offsets: DataFrame | None = None,
                           file_glob: str | None = None, group_id: str = "tokens-db", jdbc_url: str | None = None,
                           jdbc_table: str | None = None, jdbc_properties: dict | None = None, bounded: bool = False,
-                          echo: bool = False, starts: DataFrame | None = None,
+                          echo: bool = False, starts: DataFrame | Callable | None = None,
                           max_files_per_trigger: int | None = None, after_commit=None):
     """Insert each record's text into a database table in write batches of
     101, every record once.  Without ``jdbc_url`` the table is kept under
     ``out`` on the file system.  The group has no reset policy, so partitions
     without a usable commit start at their end (latest)."""
     if starts is None:
-        starts = saved_starts(spark, checkpoint,
-                              group_start_rule(spark, source, file_glob, group_offsets, group_id, LATEST))
-    recs = started(source_stream(spark, source, file_glob, max_files_per_trigger), starts)
+        starts = start_rule(spark, source, file_glob, "group", None, group_offsets, group_id, LATEST)
+    recs = job_records(spark, source, checkpoint, file_glob, starts, max_files_per_trigger)
     rows = recs.select(F.col("partition").alias("src_partition"), F.col("offset").alias("src_offset"),
                        utf8_text("value").alias("value"))
     table = KeyedTableSink(spark, out)

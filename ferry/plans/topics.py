@@ -283,6 +283,17 @@ def hourly_topic_volume(spark: SparkSession, tables: str) -> DataFrame:
         F.coalesce(F.sum("size"), F.lit(0)).cast("bigint").alias("value_bytes"))
 
 
+def topic_volume_cube(spark: SparkSession, tables: str) -> DataFrame:
+    """Records, tombstones and payload bytes for every combination of topic, hour and partition, subtotals included.
+
+    Records are added up for all three first, so what is copied to the eight groupings is one row per combination."""
+    sized = all_topics(spark, tables).withColumn("size", F.octet_length("value"))
+    volumes = distinct_records(sized, ["timestamp", "size"]).groupBy("topic", hour_bucket("timestamp").alias("bucket"), "partition").agg(
+        F.count(F.lit(1)).alias("records"), F.count(F.when(F.col("size").isNull(), 1)).alias("tombstones"),
+        F.coalesce(F.sum("size"), F.lit(0)).alias("value_bytes"))
+    return volumes.cube("topic", "bucket", "partition").agg(*[F.sum(c).alias(c) for c in ("records", "tombstones", "value_bytes")])
+
+
 def value_size_quantiles(spark: SparkSession, tables: str, accuracy: int = 10000) -> DataFrame:
     """Per topic: records with a value, approximate p50/p90/p99 of value size
     (actual sizes, rank error about 1/accuracy) and the exact maximum."""
@@ -351,6 +362,12 @@ SELECT topic, strftime(timezone('UTC', "timestamp"), '%Y%m%d%H') AS bucket, coun
        coalesce(sum(octet_length(value)), 0)::BIGINT AS value_bytes
 FROM {_DISTINCT.format(src=_ALL_TOPICS)} GROUP BY ALL
 """
+TOPIC_VOLUME_CUBE_SQL = f"""
+WITH records AS (SELECT *, strftime(timezone('UTC', "timestamp"), '%Y%m%d%H') AS bucket FROM {_DISTINCT.format(src=_ALL_TOPICS)})
+SELECT topic, bucket, partition, count(*)::BIGINT AS records, count(*) FILTER (WHERE value IS NULL)::BIGINT AS tombstones,
+       coalesce(sum(octet_length(value)), 0)::BIGINT AS value_bytes
+FROM records GROUP BY CUBE (topic, bucket, partition)
+"""
 OFFSETS_FOR_TIMESTAMP_SQL = """
 SELECT partition, min("offset") FILTER (WHERE "timestamp" >= TIMESTAMPTZ '2026-03-05 00:00:00+00') AS start_offset
 FROM json_topic GROUP BY partition

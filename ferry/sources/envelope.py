@@ -18,6 +18,8 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from ferry.streaming.captures import first_captures
+
 ENVELOPE_SCHEMA = T.StructType([
     T.StructField("key", T.BinaryType()),
     T.StructField("value", T.BinaryType()),
@@ -60,13 +62,12 @@ def distinct_records(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
     a hash aggregate with a map-side partial step (payloads in an aggregate
     buffer would force a sort-based one), and only the kept columns are read.
     The shuffle is on the record's columns, which spreads evenly even when one
-    message key dominates.  On a stream, the de-duplication operator keeps
-    only record addresses in its state.
+    message key dominates.  On a stream, state holds one bit per offset.
     """
     wanted = {*RECORD_ID, *(cols if cols is not None else df.columns)}
     keep = [c for c in df.columns if c in wanted]
     if df.isStreaming:
-        return df.dropDuplicates(RECORD_ID).select(*keep)
+        return first_captures(df.select(*keep))
     return df.select(*keep).distinct()
 
 

@@ -63,6 +63,19 @@ def group_starts(records: DataFrame, group_offsets: DataFrame, group_id: str, po
             .select("topic", "partition", "start_offset"))
 
 
+def commits_ahead(records: DataFrame, group_offsets: DataFrame, group_id: str,
+                  listed: dict[int, int] | None = None) -> DataFrame:
+    """Start offsets of partitions that hold no record yet: those that ``listed`` has, else the group's commits."""
+    commits = group_offsets.where(F.col("group_id") == group_id).select(
+        "topic", "partition", F.col("committed_offset").cast("bigint").alias("start_offset"))
+    if listed:
+        given = F.array(*[F.struct(F.lit(int(p)).alias("partition"), F.lit(int(o)).cast("bigint").alias("start_offset"))
+                          for p, o in listed.items()])
+        own = commits.select("topic").distinct().select("topic", F.inline(given))
+        commits = own.unionByName(commits.where(~F.col("partition").isin(list(listed))))
+    return commits.join(partition_ranges(records), ["topic", "partition"], "left_anti")
+
+
 def specific_starts(records: DataFrame, offsets: dict[int, int], fallback: DataFrame) -> DataFrame:
     """Listed partitions start at their given offset (never before the first
     retained one); the others take their start from ``fallback``."""
