@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ferry import fs
 from ferry.functions.avro import USER_SCHEMA
-from ferry.functions.json import accept_repeated_members, classify_member, member_as_text
+from ferry.functions.json import accept_repeated_members, classify_member, member_as_text, parse
 from ferry.functions.text import PARQUET_BUCKET_PATTERN, TEXT_BUCKET_PATTERN, hour_bucket, utf8_text
 from ferry.operators.tokens import tokenize
 from ferry.plans.avro_topic import decode_users, encode_users
@@ -168,8 +168,9 @@ def run_json_field_relay(spark: SparkSession, source: str | DataFrame, out: str,
     accept_repeated_members(spark)
     recs = job_records(spark, source, checkpoint, file_glob, starts, max_files_per_trigger)
     text = F.col("value").cast("string")
-    shaped = recs.select("partition", "offset", "timestamp", member_as_text(text, field).alias("k_text"),
-                         classify_member(text, field).alias("_class"))
+    shaped = recs.withColumn("_doc", parse(text)).select(
+        "partition", "offset", "timestamp", member_as_text(text, field, "_doc").alias("k_text"),
+        classify_member(text, field, "_doc").alias("_class"))
     topic_log, reject_log = BatchLog(spark, f"{out}/topic"), BatchLog(spark, f"{out}/rejects")
 
     def relay(batch: DataFrame, batch_id: int) -> None:
@@ -196,8 +197,9 @@ def relayed_field(records: DataFrame, field: str, topic: str) -> DataFrame:
     """Envelope rows of a field relay: the field's text for ``topic``, and for ``<topic>-rejects`` the reason why a
     record has none."""
     text = F.col("value").cast("string")
-    shaped = records.select("partition", "offset", "timestamp", member_as_text(text, field).alias("_text"),
-                            classify_member(text, field).alias("_class"))
+    shaped = records.withColumn("_doc", parse(text)).select(
+        "partition", "offset", "timestamp", member_as_text(text, field, "_doc").alias("_text"),
+        classify_member(text, field, "_doc").alias("_class"))
     target = F.when(F.col("_text").isNull(), f"{topic}-rejects").otherwise(topic)
     reason = F.when(F.col("_class") == "missing", f"missing_{field}").otherwise(F.col("_class"))
     return to_topic_records(shaped, target, F.encode(F.coalesce("_text", reason), "UTF-8"))

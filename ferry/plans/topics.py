@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ferry.functions.json import accept_repeated_members, classify_member, minified
+from ferry.functions.json import accept_repeated_members, classify_member, minified, parse
 from ferry.functions.text import PARQUET_BUCKET_PATTERN, TEXT_BUCKET_PATTERN, hour_bucket, utf8_text
 from ferry.operators.ordinal import global_ordinals, running_max_before
 from ferry.operators.tokens import tokenize
@@ -313,7 +313,9 @@ def json_k_type_profile(spark: SparkSession, tables: str, field: str = "k") -> D
     """Records per class of the relayed field: its JSON kind, or why a relay
     would reject the record."""
     accept_repeated_members(spark)
-    kinds = topic(spark, tables, "json_topic").withColumn("kind", classify_member(F.col("value").cast("string"), field))
+    text = F.col("value").cast("string")
+    kinds = topic(spark, tables, "json_topic").withColumn("_doc", parse(text)).withColumn(
+        "kind", classify_member(text, field, "_doc")).drop("_doc")
     return distinct_records(kinds, ["kind"]).groupBy("kind").agg(
         F.count(F.lit(1)).alias("records"))
 
@@ -321,7 +323,9 @@ def json_k_type_profile(spark: SparkSession, tables: str, field: str = "k") -> D
 def json_reject_report(spark: SparkSession, tables: str, field: str = "k") -> DataFrame:
     """Records a relay of ``field`` rejects, with position and reason."""
     accept_repeated_members(spark)
-    kinds = topic(spark, tables, "json_topic").withColumn("_kind", classify_member(F.col("value").cast("string"), field))
+    text = F.col("value").cast("string")
+    kinds = topic(spark, tables, "json_topic").withColumn("_doc", parse(text)).withColumn(
+        "_kind", classify_member(text, field, "_doc")).drop("_doc")
     recs = distinct_records(kinds, ["_kind"])
     cls = F.col("_kind")
     reason = F.when(cls == "missing", F.lit("missing_k")).otherwise(cls)
