@@ -1,9 +1,12 @@
 """What is handed to the broker's source and sink; no broker is needed."""
 
 import datetime as dt
+import json
 
+from ferry.plans import streams
 from ferry.plans.streams import relayed_field
-from ferry.sources.envelope import ENVELOPE_SCHEMA, kafka_reader_options
+from ferry.sinks.files import read_published
+from ferry.sources.envelope import ENVELOPE_SCHEMA, kafka_reader_options, read_topic_stream
 from ferry.sources.positions import kafka_starting_offsets
 
 
@@ -21,3 +24,24 @@ def test_relayed_and_rejected_records_go_to_their_topics(spark):
                                     ENVELOPE_SCHEMA)
     found = [(r.topic, bytes(r.value), r.offset) for r in relayed_field(records, "k", "out").orderBy("offset").collect()]
     assert found == [("out", b"a", 0), ("out-rejects", b"missing_k", 1), ("out-rejects", b"null_value", 2)]
+
+
+def test_start_positions_as_reader_options(spark):
+    groups = spark.createDataFrame([("g", "t", 0, 7), ("g", "t", 5, 9), ("other", "t", 1, 3), ("g", "u", 1, 4)],
+                                   "group_id string, topic string, partition int, committed_offset bigint")
+    at = dt.datetime(2026, 3, 5, tzinfo=dt.timezone.utc)
+    options = lambda start, policy="earliest", offsets=None: streams.broker_options(
+        spark, "host:9092", "t", start, at, groups, "g", policy, offsets, partitions=[0, 1, 2])
+    chosen = lambda found: json.loads(found["startingOffsets"])["t"]
+    assert chosen(options("group")) == {"0": 7, "1": -2, "2": -2}  # partition 5 is gone
+    assert chosen(options("group", "latest", {1: 348})) == {"0": 7, "1": 348, "2": -1}
+    assert options("latest")["startingOffsets"] == "latest"
+    assert options("timestamp")["startingTimestamp"] == str(int(at.timestamp() * 1000))
+
+
+def test_a_landing_reads_a_stream_of_records(spark, tmp_path):
+    rows = [(None, b"a,b", "t", 0, 4, dt.datetime(2026, 3, 2), 0)] * 2
+    source, out = str(tmp_path / "source"), str(tmp_path / "out")
+    spark.createDataFrame(rows, ENVELOPE_SCHEMA).write.parquet(source)
+    streams.run_hourly_token_parquet(spark, read_topic_stream(spark, source), out, str(tmp_path / "checkpoint"), bounded=True)
+    assert sorted(r.user for r in read_published(spark, out, "user string, bucket string").collect()) == ["a", "b"]
