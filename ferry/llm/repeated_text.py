@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ferry.llm.batches import slices
 from ferry.llm.stored import stored
 from ferry.sources.tables import read_table
 
@@ -31,6 +32,7 @@ _RUN = 6 * _PART - REPEATED_BYTES + 1  # most windows of a run: the six strings
 BUSY_KEY = 20_000  # different runs of one key that are compared in one task
 _JUDGED = "key bigint, id bigint, start int, windows int, repeated boolean"
 _SHARD, _MERGED = 1 << 16, 1 << 18
+_SLICE_BYTES = 1 << 18
 _RNG = np.random.default_rng(50)
 _BYTE = _RNG.integers(1, 1 << 63, 256, dtype=np.uint64)
 _FACTORS = _RNG.integers(1, 1 << 63, 8, dtype=np.uint64) | np.uint64(1)
@@ -74,8 +76,7 @@ def window_runs(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
 
 def _find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for at in range(0, len(batch), 64):
-            part = batch.slice(at, 64)
+        for part in slices(batch, 1, _SLICE_BYTES):
             texts = [x or b"" for x in part.column(1).to_pylist()]
             data, ends = np.frombuffer(b"".join(texts), np.uint8), np.cumsum([len(x) for x in texts])
             key, text, doc, start, windows = window_runs(data, ends)
@@ -125,7 +126,7 @@ def _runs(rows: np.ndarray, repeated: np.ndarray) -> pa.RecordBatch:
 def shard_transform(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A shard's suffixes, sorted by their first 50 bytes, and the two bytes before each of them (read in a circle)."""
     pair = text.astype(np.uint16) << 8 | np.roll(text, -1)
-    order = np.arange(len(text))
+    order = np.arange(len(text), dtype=np.int32)
     for ahead in range(REPEATED_BYTES - 2, -1, -2):
         order = order[np.argsort(np.roll(pair, -ahead)[order], kind="stable")]
     return order, np.roll(pair, 2)[order]
@@ -140,14 +141,15 @@ def merge_transforms(transforms: list[np.ndarray]) -> tuple[np.ndarray, np.ndarr
     before = np.concatenate(transforms)
     shard = np.repeat(np.arange(len(transforms), dtype=np.uint8 if len(transforms) < 256 else np.uint16),
                       [len(x) for x in transforms])
-    string = np.zeros(len(before), np.int64)
+    string = np.zeros(len(before), np.int32)
     for _ in range(REPEATED_BYTES // 2):
         pair = np.empty_like(before)
         pair[np.argsort(shard, kind="stable")] = before
         source = np.argsort(pair, kind="stable")
         shard, pair, string = shard[source], pair[source], string[source]
         differs = (pair[1:] != pair[:-1]) | (string[1:] != string[:-1])
-        string = np.concatenate([[0], np.cumsum(differs)])
+        string = np.zeros(len(before), np.int32)
+        np.cumsum(differs, out=string[1:])
     return shard, string
 
 
@@ -161,8 +163,8 @@ def repeated_windows(pieces: list[bytes], ids: np.ndarray) -> np.ndarray:
     starts = np.append(0, cuts[:-1])
     shards = [shard_transform(text[a:b]) for a, b in zip(starts, cuts)]
     shard, string = merge_transforms([before for _, before in shards])
-    place = np.empty(len(text), np.int64)
-    place[np.argsort(shard, kind="stable")] = np.concatenate([order + at for (order, _), at in zip(shards, starts)])
+    place = np.empty(len(text), np.int32)
+    place[np.argsort(shard, kind="stable")] = np.concatenate([order + np.int32(at) for (order, _), at in zip(shards, starts)])
     # What runs over the end of its piece is no string of a document.
     whole = place + REPEATED_BYTES <= np.repeat(ends, sizes)[place]
     owner = np.where(whole, np.repeat(ids, sizes)[place], _NONE)
@@ -215,8 +217,7 @@ def _cut(whole_characters: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterato
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, len(batch), 256):
-                part = batch.slice(at, 256)
+            for part in slices(batch, 1, _SLICE_BYTES):
                 kept, spans = [], []
                 for text, runs in zip(part.column(1).to_pylist(), part.column(2).to_pylist()):
                     data = np.frombuffer(text or b"", np.uint8)
