@@ -88,10 +88,9 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     candidates = found.select("row", "id", "owner", "repository", F.explode("spans").alias("span"))
     candidates = candidates.select("*", F.col("span.value_hash").alias("value_hash"))
-    # Distinct owners and repositories in steps, so that a value found everywhere is summed before it meets in one task.
-    held = candidates.select("value_hash", "owner", "repository").distinct()
-    held = held.groupBy("value_hash", "owner").agg(F.count(F.lit(1)).alias("repositories"))
-    held = held.groupBy("value_hash").agg(F.sum("repositories").alias("repositories"), F.count(F.lit(1)).alias("owners"))
+    # Structs, since a null is counted as an owner or repository too.
+    held = candidates.groupBy("value_hash").agg(F.count_distinct(F.struct("repository")).alias("repositories"),
+                                                F.count_distinct(F.struct("owner")).alias("owners"))
     held = held.withColumn("status", F.when(F.col("owners") >= example_owners, "example").otherwise("live"))
     judged = candidates.join(held, "value_hash").select(
         "row", "id", F.struct("span.start", F.array_position(F.array(*map(F.lit, KINDS)), F.col("span.kind")).alias("place"),
