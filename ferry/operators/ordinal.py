@@ -29,15 +29,16 @@ def offset_chunks(df: DataFrame, keys: list[str], chunk: int = DEFAULT_CHUNK) ->
 
 
 def offset_ordinals(df: DataFrame, keys: list[str] | None = None, chunk: int = DEFAULT_CHUNK,
-                    out: str = "ordinal") -> DataFrame:
+                    out: str = "ordinal", ties: list[str] | None = None) -> DataFrame:
     """0-based place of each record in offset order within ``keys``
-    (default: topic and partition).  Offsets must be unique within ``keys``."""
+    (default: topic and partition).  Offsets must be unique within ``keys``,
+    or together with the columns ``ties``, which then order equal offsets."""
     keys = keys or ["topic", "partition"]
     c = offset_chunks(df, keys, chunk)
     sizes = c.groupBy(*keys, "_chunk").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     prefix = sizes.select(*keys, "_chunk", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_base"))
-    within = Window.partitionBy(*keys, "_chunk").orderBy("offset")
+    within = Window.partitionBy(*keys, "_chunk").orderBy("offset", *(ties or []))
     numbered = c.withColumn("_local", F.row_number().over(within) - 1)
     return (numbered.join(prefix, [*keys, "_chunk"])
             .withColumn(out, (F.col("_base") + F.col("_local")).cast("bigint"))

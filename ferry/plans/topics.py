@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 from ferry.functions.json import accept_repeated_members, classify_member, minified, parse
 from ferry.functions.text import PARQUET_BUCKET_PATTERN, TEXT_BUCKET_PATTERN, hour_bucket, utf8_text
 from ferry.operators.ordinal import global_ordinals, running_max_before
+from ferry.operators.repartitioned import repartition_topic
 from ferry.operators.tokens import tokenize
 from ferry.session import checkpoint_root, work_dir
+from ferry.sinks.topic import to_topic_records
 from ferry.sources.envelope import distinct_records, read_topic
 from ferry.sources.positions import (EARLIEST, LATEST, group_starts, offsets_for_timestamp as _offsets_at,
                                      read_from, resolve_group_starts, specific_starts)
@@ -32,6 +34,7 @@ GROUP_RESET_POLICY = {"tokens-db": LATEST}
 # Cut-off time used by the timestamp start and the as-of queries.
 CUTOFF = dt.datetime(2026, 3, 5, 0, 0, tzinfo=dt.timezone.utc)
 WINDOW_SIZE = 100
+GROWN_PARTITIONS = 24  # twice those of the token topic
 LAG_CHUNK = 1 << 16  # offsets whose records are counted together
 HEAVY_HITTER_SHARE = 0.005
 
@@ -55,6 +58,19 @@ def record_dedup(spark: SparkSession, tables: str) -> DataFrame:
     return distinct_records(topic(spark, tables))
 
 
+def topic_repartition(spark: SparkSession, tables: str) -> DataFrame:
+    """The token topic copied into one with twice its partitions, each key in
+    one partition and in order; one row per record with its new and old place.
+
+    The copy is a folder of envelopes that any job can take as its topic.
+    """
+    root = work_dir(spark, "topic-repartition")
+    repartition_topic(distinct_records(topic(spark, tables)), GROWN_PARTITIONS).write.parquet(f"{root}/places")
+    placed = spark.read.parquet(f"{root}/places")
+    to_topic_records(placed, f"user-tokens-{GROWN_PARTITIONS}", F.col("value"), F.col("key")).write.parquet(f"{root}/topic")
+    return placed.select("partition", "offset", "src_partition", "src_offset", "key", "value", "timestamp")
+
+
 def string_value_decode(spark: SparkSession, tables: str) -> DataFrame:
     """Each record's value as UTF-8 text (invalid bytes replaced), with position."""
     recs = distinct_records(topic(spark, tables), ["timestamp", "value"])
