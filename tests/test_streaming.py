@@ -1,5 +1,6 @@
 import datetime as dt
 
+import pytest
 
 from ferry.plans import streams
 from ferry.sinks.files import read_published
@@ -92,3 +93,19 @@ def test_landing_starts_at_the_group_position_after_a_stop_while_starts_are_save
     (tmp_path / "ck" / "_starts-stopped").mkdir(parents=True)  # what a stop leaves behind
     streams.run_hourly_token_parquet(spark, src, out, ck, groups, bounded=True)
     assert _landed(spark, out) == ["b"]
+
+
+def test_changelog_stream_stopped_between_totals_and_rows(spark, tmp_path):
+    table, rows = stateful._ip_totals(spark, str(tmp_path)), stateful._row_states(spark, str(tmp_path))
+    schema = "seq bigint, op string, id int, ip string, size int"
+    batches = [[(i, "r", i, "a", 1) for i in range(1, 2001)], [(3000 + i, "u", i, "b", 2) for i in range(1, 1001)] + [(4000, "d", 2000, None, None)],
+               [(5, "r", 5, "a", 1), (2000, "r", 2000, "a", 1)]]  # late repeats move nothing
+    for i, batch in enumerate(batches):
+        events = spark.createDataFrame(batch, schema)
+        commit, rows.log.commit = rows.log.commit, lambda *_: 1 / 0
+        with pytest.raises(ZeroDivisionError):
+            stateful.apply_events(table, rows, events, i)
+        rows.log.commit = commit
+        for _ in range(2):
+            stateful.apply_events(table, rows, events, i)
+    assert sorted(map(tuple, stateful.read_changelog_totals(spark, str(tmp_path)).collect())) == [("a", 999, 999), ("b", 1000, 2000)]
