@@ -141,7 +141,8 @@ def run_orders_after_change(spark: SparkSession, orders: str, changes: str, out:
     """Pair each order with the changes of its buyer's database row in the hour before it.
 
     Both streams arrive in order of time.  Their watermarks say what can still match; older orders and changes, and the
-    addresses kept against repeats, leave the state."""
+    addresses kept against repeats, leave the state.  An order meets a change by id and hour, so that those of a busy id are
+    spread over tasks and only near ones are compared."""
     records = source_stream(spark, orders, orders_glob, max_files_per_trigger)
     made = csv_table(records, REJECT).withColumnRenamed("timestamp", "order_ts").withWatermark("order_ts", "0 seconds")
     made = made.dropDuplicates(["src_partition", "src_offset", "order_ts"])
@@ -151,7 +152,10 @@ def run_orders_after_change(spark: SparkSession, orders: str, changes: str, out:
     changed = reader.parquet(changes).where(F.col("op").isin("c", "u", "d")).select(
         F.col("id").cast("bigint").alias("id"), "seq", "op", F.col("ts").alias("change_ts")).withWatermark("change_ts", "0 seconds")
     changed = changed.dropDuplicates(["seq", "change_ts"])
-    soon = F.expr(f"user_id = id AND order_ts >= change_ts AND order_ts <= change_ts + INTERVAL {WITHIN}")
+    hour = lambda at: F.floor(F.unix_micros(at) / HOUR)
+    made = made.withColumn("order_hour", hour("order_ts"))
+    changed = changed.withColumn("hour", F.explode(F.array(hour("change_ts"), hour("change_ts") + 1)))
+    soon = F.expr(f"user_id = id AND order_hour = hour AND order_ts >= change_ts AND order_ts <= change_ts + INTERVAL {WITHIN}")
     pairs = made.join(changed, soon).select("src_partition", "src_offset", "user_id", "item_id", "order_ts", "seq", "op", "change_ts")
     return start(pairs.writeStream.format("parquet").option("path", out), checkpoint, bounded)
 
