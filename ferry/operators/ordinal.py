@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from ferry.session import checkpoint_root
 
-DEFAULT_CHUNK = 1 << 20
+DEFAULT_CHUNK = 1 << 18
+TASK_ROWS = 1 << 19  # rows that one task is to hold
 _LOCAL_BITS = 33  # monotonically_increasing_id = partition index << 33 | row index
 
 
@@ -53,11 +54,14 @@ def running_max_before(df: DataFrame, value: str, keys: list[str] | None = None,
     With ``deduplicate``, repeated identical rows are removed inside the
     chunk partitioning: rows are shuffled once by (keys, chunk), and the
     de-duplication, the window and the chunk maxima all reuse that layout.
+    Such rows shrink to a few bytes in the shuffle, so the number of tasks is
+    set by their count: by bytes, very many would be put into one task.
     """
     keys = keys or ["topic", "partition"]
     c = offset_chunks(df, keys, chunk)
     if deduplicate:
-        c = c.repartition(*keys, "_chunk").distinct()
+        tasks = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-df.count() // TASK_ROWS))
+        c = c.repartition(tasks, *keys, "_chunk").distinct()
     maxima = c.groupBy(*keys, "_chunk").agg(F.max(value).alias("_cmax"))
     before = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     prior = maxima.select(*keys, "_chunk", F.max("_cmax").over(before).alias("_prior"))

@@ -1,6 +1,8 @@
 import random
 
+from pyspark.sql import functions as F
 
+from ferry.operators import ordinal
 from ferry.operators.ordinal import global_ordinals, offset_ordinals, running_max_before
 
 
@@ -37,3 +39,10 @@ def test_global_ordinals_follow_total_order(spark):
     got = global_ordinals(df, ["ts", "partition", "offset"], num_ranges=5).orderBy("ordinal").collect()
     assert [r.ordinal for r in got] == list(range(len(data)))
     assert [(r.ts, r.partition, r.offset) for r in got] == sorted((d[3], d[1], d[2]) for d in data)
+
+
+def test_tasks_of_the_running_maximum_grow_with_the_rows(spark, monkeypatch):
+    monkeypatch.setattr(ordinal, "TASK_ROWS", 100)
+    df = spark.range(3000).selectExpr("'t' AS topic", "0 AS partition", "id AS offset", "id % 7 AS ts")
+    spread = running_max_before(df, "ts", chunk=10, deduplicate=True).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in spread) == 3000 and max(r["count"] for r in spread) <= 500
