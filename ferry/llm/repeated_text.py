@@ -7,7 +7,7 @@ without one suffix array over the corpus:
    wherever they are.  Neighbouring windows mostly share a key; such a run is the unit that is shuffled, as a few numbers.
    Where a short string recurs, one key can go on for long, so runs are cut at the length that their hash covers.
 2. Runs meet by key.  Runs equal in every byte need no comparison, only the first document that has them; of different
-   runs with a common key, one copy each is compared as text.
+   runs with a common key, one copy each is compared as text, if more than the string behind the key may be common.
 3. That text is cut into shards.  Each shard's suffixes are sorted once, which gives its Burrows-Wheeler transform, and
    the transforms are merged by refining their interleaving: every round sorts it by two more characters, and where
    neighbours differ, a common prefix ends.  After 25 rounds, what is still together are the repeated 50-byte strings.
@@ -16,6 +16,7 @@ without one suffix array over the corpus:
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +40,16 @@ _FACTORS = _RNG.integers(1, 1 << 63, 8, dtype=np.uint64) | np.uint64(1)
 _NONE = np.iinfo(np.int64).max
 
 
+def _part_hashes(data: np.ndarray) -> np.ndarray:
+    """A hash of the 16 bytes that start at each place."""
+    part, width = _BYTE[data], 1
+    for factor in _FACTORS[:4]:
+        part = part[:-width] * factor + part[width:]
+        part ^= part >> np.uint64(29)
+        width *= 2
+    return part
+
+
 def window_runs(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
     """Runs of neighbouring windows with one key, in documents that lie one after another in ``data``.
 
@@ -46,11 +57,7 @@ def window_runs(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
     """
     if len(data) < REPEATED_BYTES:
         return (np.zeros(0, np.int64),) * 5
-    part, width = _BYTE[data], 1
-    for factor in _FACTORS[:4]:
-        part = part[:-width] * factor + part[width:]
-        part ^= part >> np.uint64(29)
-        width *= 2
+    part = _part_hashes(data)
     key, width, parts = part, 1, REPEATED_BYTES - _PART + 1
     while width < parts:
         step = min(width, parts - width)
@@ -174,15 +181,44 @@ def repeated_windows(pieces: list[bytes], ids: np.ndarray) -> np.ndarray:
     return found
 
 
+def may_share_windows(keys: np.ndarray, pieces: list[bytes]) -> np.ndarray:
+    """Which pieces can have a 50-byte string in common with another one of their key.
+
+    Such a string holds the 16 bytes whose hash is the key and, before or after them, 17 more.  Most pieces that share a
+    key share no more than that, and these need no sorting.
+    """
+    side = (REPEATED_BYTES - _PART) // 2
+    data = np.frombuffer(b"".join(pieces), np.uint8)
+    sizes = np.array([len(x) for x in pieces])
+    ends, piece = np.cumsum(sizes), np.repeat(np.arange(len(pieces)), sizes)
+    part = _part_hashes(data)
+    at = np.flatnonzero(part.view(np.int64) == keys[piece[:len(part)]])
+    owner = piece[at]
+    found = []
+    for start, extra, factor in ((at - side, at - 1, _FACTORS[5]), (at + _PART, at + _PART + side - 1, _FACTORS[6])):
+        inside = (start >= (ends - sizes)[owner]) & (start + side <= ends[owner])
+        text = part[start[inside]] * factor + _BYTE[data[extra[inside]]]
+        found.append((owner[inside], (text ^ (text >> np.uint64(31))) * factor + keys[owner[inside]].view(np.uint64)))
+    owner, text = (np.concatenate(x) for x in zip(*found))
+    _, which, times = np.unique(text, return_inverse=True, return_counts=True)
+    shared = np.zeros(len(pieces), bool)
+    shared[owner[times[which] > 1]] = True
+    return shared
+
+
 def _compare_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From pieces sorted by key: the runs of windows that an earlier document has.  Keys are compared many at a time."""
     held: list[tuple] = []
     size, last = 0, None
 
     def compare() -> pa.RecordBatch:
-        _, ids, starts, pieces = zip(*held)
-        ids, starts = np.array(ids), np.array(starts)
-        found = repeated_windows(list(pieces), ids)
+        keys, ids, starts, pieces = zip(*held)
+        shared = may_share_windows(np.array(keys), pieces)
+        ids, starts, pieces = np.array(ids)[shared], np.array(starts)[shared], list(compress(pieces, shared))
+        if not pieces:
+            return pa.RecordBatch.from_arrays([pa.array([], pa.int64()), pa.array([], pa.int32()), pa.array([], pa.int32())],
+                                              names=["id", "start", "windows"])
+        found = repeated_windows(pieces, ids)
         sizes = np.array([len(x) for x in pieces])
         piece = np.repeat(np.arange(len(pieces)), sizes)
         breaks = np.append(True, piece[1:] != piece[:-1])
