@@ -43,6 +43,7 @@ def test_global_ordinals_follow_total_order(spark):
 
 def test_tasks_of_the_running_maximum_grow_with_the_rows(spark, monkeypatch):
     monkeypatch.setattr(ordinal, "TASK_ROWS", 100)
-    df = spark.range(3000).selectExpr("'t' AS topic", "0 AS partition", "id AS offset", "id % 7 AS ts")
-    spread = running_max_before(df, "ts", chunk=10, deduplicate=True).groupBy(F.spark_partition_id()).count().collect()
-    assert sum(r["count"] for r in spread) == 3000 and max(r["count"] for r in spread) <= 500
+    df = spark.createDataFrame([("t", 0, i, i % 7) for i in range(3000)], "topic string, partition int, offset bigint, ts bigint")
+    marked = running_max_before(df, "ts", chunk=10, deduplicate=True).withColumn("task", F.spark_partition_id())
+    spread = marked.groupBy("task").agg(F.count("ts").alias("n"), F.max("max_before")).collect()
+    assert sum(r.n for r in spread) == 3000 and max(r.n for r in spread) <= 500
