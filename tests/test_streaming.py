@@ -109,3 +109,17 @@ def test_changelog_stream_stopped_between_totals_and_rows(spark, tmp_path):
         for _ in range(2):
             stateful.apply_events(table, rows, events, i)
     assert sorted(map(tuple, stateful.read_changelog_totals(spark, str(tmp_path)).collect())) == [("a", 999, 999), ("b", 1000, 2000)]
+
+
+def test_changelog_batch_writes_few_files(spark, tmp_path):
+    table, rows = stateful._ip_totals(spark, str(tmp_path)), stateful._row_states(spark, str(tmp_path))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        for batch in range(2):
+            events = spark.range(500).selectExpr(f"id + {1000 * batch} AS seq", "'u' AS op", "int(id) AS id", f"string(id + {batch}) AS ip", "1 AS size")
+            stateful.apply_events(table, rows, events, batch)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len(list(tmp_path.glob("changes/*/part-*.parquet"))) <= 8
+    assert stateful.read_keyed_sink(spark, str(tmp_path)).count() == 500
