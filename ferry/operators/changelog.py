@@ -71,15 +71,18 @@ def upsert_changes(before: DataFrame, after: DataFrame, key: str = "ip") -> Data
     """Keyed changes that move a totals table from ``before`` to ``after``:
     ``insert`` for a new key, ``delete`` for a vanished one (with its earlier
     values), ``update`` when the values differ.  Null keys match each other."""
-    b = before.select(F.col(key).alias("_bk"), F.col("row_count").alias("_brc"), F.col("size_sum").alias("_bss"))
-    a = after.select(F.col(key).alias("_ak"), F.col("row_count").alias("_arc"), F.col("size_sum").alias("_ass"))
+    b = before.select(F.col(key).alias("_bk"), F.struct("row_count", "size_sum").alias("before"))
+    a = after.select(F.col(key).alias("_ak"), F.struct("row_count", "size_sum").alias("after"))
     j = b.join(a, b["_bk"].eqNullSafe(a["_ak"]), "full_outer")
-    is_new, is_gone = F.col("_brc").isNull(), F.col("_arc").isNull()
-    same = F.col("_brc").eqNullSafe(F.col("_arc")) & F.col("_bss").eqNullSafe(F.col("_ass"))
-    change = F.when(is_new, F.lit("insert")).when(is_gone, F.lit("delete")).when(~same, F.lit("update"))
-    return j.select(
-        F.when(is_new, F.col("_ak")).otherwise(F.col("_bk")).alias(key),
-        change.alias("change"),
-        F.when(is_gone, F.col("_brc")).otherwise(F.col("_arc")).alias("row_count"),
-        F.when(is_gone, F.col("_bss")).otherwise(F.col("_ass")).alias("size_sum"),
+    return changes_between(j.select(F.coalesce("_bk", "_ak").alias(key), "before", "after"), key)
+
+
+def changes_between(pairs: DataFrame, key: str = "ip") -> DataFrame:
+    """The changes of ``upsert_changes`` from one row per key with its totals ``before`` and ``after``, null where it has none."""
+    before, after = F.col("before"), F.col("after")
+    change = (F.when(before.isNull(), F.lit("insert")).when(after.isNull(), F.lit("delete"))
+              .when(~before.eqNullSafe(after), F.lit("update")))
+    values = F.coalesce(after, before)
+    return pairs.filter(before.isNotNull() | after.isNotNull()).select(
+        key, change.alias("change"), values["row_count"].alias("row_count"), values["size_sum"].alias("size_sum"),
     ).filter(F.col("change").isNotNull())

@@ -123,3 +123,13 @@ def test_changelog_batch_writes_few_files(spark, tmp_path):
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert len(list(tmp_path.glob("changes/*/part-*.parquet"))) <= 8
     assert stateful.read_keyed_sink(spark, str(tmp_path)).count() == 500
+
+
+def test_total_changes_take_one_shuffle(spark):
+    schema = stateful.TOTALS_SCHEMA
+    before = spark.createDataFrame([(None, 1, 1, 5), ("gone", 2, 2, 7), ("same", 1, 0, 0), ("split", 1, 1, 3), ("split", 1, 1, 4), ("empty", 0, 0, 0)], schema)
+    deltas = spark.createDataFrame([(None, 1, 0, 0), ("gone", -2, -2, -7), ("same", 0, 0, 0), ("split", 0, 0, 2), ("empty", 0, 0, 0), ("new", 1, 0, 0)], schema)
+    changes = stateful.total_changes(before, deltas)
+    assert changes._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert sorted(map(tuple, changes.collect()), key=str) == sorted([
+        (None, "update", 2, 5), ("gone", "delete", 2, 7), ("split", "update", 2, 9), ("new", "insert", 1, None)], key=str)
