@@ -2,6 +2,7 @@ import datetime as dt
 
 import pytest
 
+from ferry import fs
 from ferry.plans import streams
 from ferry.sinks.files import read_published
 from ferry.sources.envelope import ENVELOPE_SCHEMA
@@ -53,6 +54,22 @@ def test_count_windows_carry_pending_rows(spark, tmp_path):
     assert got == [(0, 200), (1, 200)]
 
 
+def test_count_windows_take_as_many_ranges_as_a_batch_needs(spark, tmp_path):
+    src, out, ck = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ck")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        for first in (0, 140):
+            _env(spark, [_rec(0, i, b"x,y", s=i) for i in range(first, first + 140)]).coalesce(1).write.mode("append").parquet(src)
+            stateful.run_count_window_stream(spark, src, out, ck, bounded=True)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    pending = stateful.BatchLog(spark, out).last()["pending"]
+    assert spark.read.parquet(pending).count() == 80
+    assert len([f for f in fs.list_files(spark, pending) if f["name"].startswith("part-")]) <= 4
+    assert stateful.read_count_windows(spark, out).count() == 2
+
+
 def test_json_relay_restart_relays_each_record_once(spark, tmp_path):
     src, out, ck = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ck")
     first = [_rec(0, 0, b'{"k":"a"}'), _rec(0, 1, b'{"x":1}')]
